@@ -38,13 +38,14 @@ def _prune(counts: pd.Series, capacity: int) -> pd.Series:
 
 def _summarise(capacity: int):
     def run(batches):
-        summary = pd.Series(dtype="int64")
+        summary = None
         for pdf in batches:
             if pdf.empty:
                 continue
             local = pdf.groupby(["origin_zone_id", "destination_zone_id"]).size()
-            summary = _prune(summary.add(local, fill_value=0).astype("int64"), capacity)
-        if len(summary):
+            merged = local if summary is None else summary.add(local, fill_value=0)
+            summary = _prune(merged.astype("int64"), capacity)
+        if summary is not None and len(summary):
             out = summary.rename("c").reset_index()
             yield out.astype({"origin_zone_id": "int32", "destination_zone_id": "int32", "c": "int64"})
     return run

@@ -167,7 +167,9 @@ def kmeans_sweep(points: DataFrame, ks=range(3, 11), n_init: int = 10, seed: int
     frames = [best[k][2].transform(vectors).select(
         F.lit(f"kmeans_k{k}").alias("model"), F.lit(k).alias("k"), "zone_id",
         F.col("cluster").cast("int").alias("cluster")) for k in sorted(best)]
-    return _union(points.sparkSession, frames)
+    labels = _union(points.sparkSession, frames).checkpoint()
+    vectors.unpersist()
+    return labels
 
 
 def gmm_fit(vectors: DataFrame, k: int, seed: int, tol: float = 1e-3, max_iter: int = 100):
@@ -210,7 +212,9 @@ def gmm_sweep(points: DataFrame, ks=range(3, 11), seed: int = 42, n_init: int =
     frames = [best[k][2].transform(vectors).select(
         F.lit(f"gmm_k{k}").alias("model"), F.lit(k).alias("k"), "zone_id",
         F.col("cluster").cast("int").alias("cluster")) for k in sorted(best)]
-    return _union(points.sparkSession, frames)
+    labels = _union(points.sparkSession, frames).checkpoint()
+    vectors.unpersist()
+    return labels
 
 
 def _union(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:

@@ -72,7 +72,10 @@ def quantile_class(zone_map_df: DataFrame, metric: str = "trips", breaks: DataFr
     b = (breaks if breaks is not None else quantile_break_array(zone_map_df, metric)).select("breaks").scalar()
     v = metric_value(metric)
     m = F.size(b) - 1
-    idx = F.size(F.filter(b, lambda x: x <= F.col("metric_value"))) - 1
+    # At most len(QUANTILE_PROBS) breaks: count those <= value without a lambda.
+    below = [F.when(F.get(b, i) <= F.col("metric_value"), F.lit(1)).otherwise(F.lit(0))
+             for i in range(len(QUANTILE_PROBS))]
+    idx = sum(below[1:], below[0]) - 1
     cls = F.when((F.col("metric_value") > 0) & b.isNotNull() & (m >= 1),
                  F.least(F.greatest(idx, F.lit(0)), m - 1))
     return (zone_map_df.select("object_id", "zone_id", v.alias("metric_value"))

@@ -228,7 +228,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize_features(spark, data_dir).checkpoint()
+    complete = segments.complete_features(_tables(spark, data_dir).zone_features).checkpoint()
+    return segments.standardize(complete).checkpoint()
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
