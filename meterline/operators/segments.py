@@ -344,3 +344,13 @@ def segment_corridors(staged_trips: DataFrame, clusters: DataFrame) -> DataFrame
             .join(o, "pu_location_id", "left").join(d, "do_location_id", "left")
             .groupBy("origin_cluster", "destination_cluster")
             .agg(F.count(F.lit(1)).cast("bigint").alias("trips"), F.avg("total_amount").alias("avg_total")))
+
+
+def _complete_sql():
+    from meterline.operators.marts import ZONE_FEATURES_SQL
+    cond = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in CLUSTER_FEATURES)
+    return f"WITH zf AS ({ZONE_FEATURES_SQL}) SELECT * FROM zf WHERE {cond}"
+
+
+# Reference SQL (DuckDB): zones with all fourteen clustering features, default months.
+COMPLETE_FEATURES_SQL = _complete_sql()

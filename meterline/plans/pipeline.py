@@ -247,3 +247,18 @@ def refresh_all(spark: SparkSession, raw_trips: DataFrame, responses: DataFrame,
     schema = T.StructType([T.StructField("dataset", T.StringType(), False),
                            T.StructField("rows", T.LongType(), False)])
     return spark.createDataFrame(rows, schema)
+
+
+def _marts_sql():
+    from meterline.operators import marts as m
+    parts = [("stg_yellow_trips", m.STAGED_TRIPS_SQL), ("stg_weather_hourly", m.STAGED_WEATHER_SQL),
+             ("int_trips_with_weather", m.TRIPS_WITH_WEATHER_SQL), ("int_zone_hourly", m.ZONE_HOURLY_SQL),
+             ("dim_zone", m.DIM_ZONE_SQL), ("fct_zone_features", m.ZONE_FEATURES_SQL),
+             ("fct_hourly_demand", m.HOURLY_DEMAND_SQL), ("fct_flow_od", m.OD_FLOWS_SQL)]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql}) AS q{i}"
+        for i, (name, sql) in enumerate(parts))
+
+
+# Reference SQL (DuckDB): the row counts published by build_demand_marts with default months.
+BUILD_DEMAND_MARTS_SQL = _marts_sql()

@@ -79,3 +79,13 @@ def scan_landed_trips(spark: SparkSession, root: str,
     """All committed bronze months (or the given ones) as one raw trip DataFrame."""
     chosen = sorted(set(months)) if months else landed_months(spark, root)
     return scan_trips(spark, [month_folder(root, m) for m in chosen])
+
+
+# Reference SQL (DuckDB) of landing the default months into an empty destination.
+LAND_TRIP_MONTHS_SQL = """
+WITH m AS (SELECT * FROM (VALUES ('2025-01'), ('2025-02'), ('2025-03'), ('2025-04'), ('2025-05'),
+                                 ('2025-06')) AS t(month))
+SELECT m.month, CAST(count(r.file_month) AS BIGINT) AS rows, 'landed' AS action
+FROM m LEFT JOIN trip_records r ON r.file_month = m.month
+GROUP BY m.month
+"""

@@ -144,3 +144,28 @@ SELECT "timestamp", temperature_c, precipitation_mm, snowfall_cm, wind_speed_kmh
        weather_code, cloud_cover_pct, apparent_temp_c, rain_mm, wind_gust_kmh
 FROM ranked WHERE rn = 1
 """
+
+WEATHER_FETCH_REPORT_SQL = """
+WITH l AS (
+    SELECT response_id, fetched_at, hourly,
+        [len(hourly.time), len(hourly.temperature_2m), len(hourly.apparent_temperature),
+         len(hourly.precipitation), len(hourly.rain), len(hourly.snowfall), len(hourly.cloud_cover),
+         len(hourly.wind_speed_10m), len(hourly.wind_gusts_10m), len(hourly.visibility),
+         len(hourly.weather_code)] AS lens
+    FROM weather_responses
+),
+flat AS (
+    SELECT response_id, fetched_at, strptime(hourly.time[i], '%Y-%m-%dT%H:%M') AS ts
+    FROM l, range(1, len(hourly.time) + 1) AS t(i)
+    WHERE list_min(lens) = list_max(lens)
+),
+best AS (
+    SELECT response_id, row_number() OVER (PARTITION BY ts ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM flat WHERE ts IS NOT NULL AND CAST(ts AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-06-30'
+),
+used AS (SELECT response_id, count(*) AS n FROM best WHERE rn = 1 GROUP BY 1)
+SELECT l.response_id, l.fetched_at, CAST(list_min(lens) AS INTEGER) AS min_length,
+       CAST(list_max(lens) AS INTEGER) AS max_length, list_min(lens) = list_max(lens) AS usable,
+       CAST(coalesce(used.n, 0) AS BIGINT) AS hours_used
+FROM l LEFT JOIN used USING (response_id)
+"""
