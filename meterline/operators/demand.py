@@ -347,3 +347,57 @@ def metric_labels(kpis: DataFrame, uplift: DataFrame) -> DataFrame:
                        integer_label(F.col("days")).alias("days_label"),
                        signed_percent_label(rain).alias("rain_label"),
                        signed_percent_label(snow).alias("snow_label"))
+
+
+def zone_weather_response(zone_hourly_df: DataFrame, baseline: str = "clear") -> DataFrame:
+    """Per pickup zone and weather category: mean trips per zone-hour and its ratio to clear hours.
+
+    Ranks how strongly each zone's demand reacts to each kind of weather;
+    hours without weather are left out, and the ratio is NULL when the zone
+    has no clear hours.
+    """
+    rows = (zone_hourly_df.filter(F.col("weather_category").isNotNull())
+            .groupBy("zone_id", "weather_category")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("zone_hours"), F.avg("trips").alias("avg_trips")))
+    base = rows.filter(F.col("weather_category") == baseline).select(
+        "zone_id", F.col("avg_trips").alias("_base"))
+    return (rows.join(base, "zone_id", "left")
+            .select("zone_id", "weather_category", "zone_hours", "avg_trips",
+                    F.try_divide(F.col("avg_trips"), F.col("_base")).alias("ratio_to_clear")))
+
+
+def corridor_hourly_profile(staged_trips: DataFrame, min_trips: int = 200) -> DataFrame:
+    """Per busy ordered corridor (different zones, at least ``min_trips``): trips by hour of day.
+
+    Pairs are counted once per hour of day and zone pair (a partial-then-final
+    aggregation); the corridor total and threshold come from the same table.
+    """
+    per_hour = (staged_trips.filter(F.col("pu_location_id") != F.col("do_location_id"))
+                .groupBy(F.col("pu_location_id").alias("origin_zone_id"),
+                         F.col("do_location_id").alias("destination_zone_id"), "pickup_hour")
+                .agg(F.count(F.lit(1)).cast("bigint").alias("trips")))
+    totals = (per_hour.groupBy("origin_zone_id", "destination_zone_id")
+              .agg(F.sum("trips").cast("bigint").alias("corridor_trips"))
+              .filter(F.col("corridor_trips") >= min_trips))
+    return (per_hour.join(totals, ["origin_zone_id", "destination_zone_id"])
+            .select("origin_zone_id", "destination_zone_id", "pickup_hour", "trips", "corridor_trips",
+                    safe_ratio(F.col("trips"), F.col("corridor_trips")).alias("share")))
+
+
+ZONE_WEATHER_RESPONSE_SQL = _with_marts("""
+, r AS (SELECT zone_id, weather_category, CAST(count(*) AS BIGINT) AS zone_hours, avg(trips) AS avg_trips
+        FROM zh WHERE weather_category IS NOT NULL GROUP BY 1, 2)
+SELECT r.zone_id, r.weather_category, r.zone_hours, r.avg_trips, r.avg_trips / nullif(b.avg_trips, 0) AS ratio_to_clear
+FROM r LEFT JOIN r b ON b.zone_id = r.zone_id AND b.weather_category = 'clear'
+""")
+
+CORRIDOR_HOURLY_PROFILE_SQL = _with_marts("""
+, ph AS (SELECT pu_location_id AS origin_zone_id, do_location_id AS destination_zone_id, pickup_hour,
+                CAST(count(*) AS BIGINT) AS trips
+         FROM st WHERE pu_location_id <> do_location_id GROUP BY 1, 2, 3),
+t AS (SELECT origin_zone_id, destination_zone_id, CAST(sum(trips) AS BIGINT) AS corridor_trips
+      FROM ph GROUP BY 1, 2 HAVING sum(trips) >= 200)
+SELECT ph.origin_zone_id, ph.destination_zone_id, ph.pickup_hour, ph.trips, t.corridor_trips,
+       ph.trips / t.corridor_trips AS share
+FROM ph JOIN t USING (origin_zone_id, destination_zone_id)
+""")

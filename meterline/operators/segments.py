@@ -148,7 +148,7 @@ def kmeans_fit(vectors: DataFrame, k: int, seed: int, max_iter: int = 300):
 
 
 def kmeans_sweep(points: DataFrame, ks=range(3, 11), n_init: int = 10, seed: int = 42,
-                 max_iter: int = 300, parallelism: int = 8) -> DataFrame:
+                 max_iter: int = 300, parallelism: int = 16) -> DataFrame:
     """Best-of-``n_init`` k-means labels per k (model 'kmeans_k<k>')."""
     n = points.count()
     vectors = _vectors(points).cache()
@@ -180,7 +180,7 @@ def gmm_fit(vectors: DataFrame, k: int, seed: int, tol: float = 1e-3, max_iter:
 
 
 def gmm_sweep(points: DataFrame, ks=range(3, 11), seed: int = 42, n_init: int = 1,
-              tol: float = 1e-3, parallelism: int = 8) -> DataFrame:
+              tol: float = 1e-3, parallelism: int = 16) -> DataFrame:
     """Full-covariance Gaussian mixture hard labels per k (model 'gmm_k<k>').
 
     With ``n_init`` > 1 the fit of highest log-likelihood is kept. A fit that

@@ -169,7 +169,7 @@ class Segmentation:
 
 def segment_zones(spark: SparkSession, features: DataFrame, cols=CLUSTER_FEATURES,
                   ks=range(3, 11), n_init: int = 10, seed: int = 42, gmm_n_init: int = 1,
-                  parallelism: int = 8) -> Segmentation:
+                  parallelism: int = 16) -> Segmentation:
     """Clusters complete zone vectors: 16 candidates, best silhouette, named profiles.
 
     Fails with a clear error when no zone has all features.

@@ -399,3 +399,11 @@ def streaming_od_flows(spark: SparkSession, data_dir: str) -> DataFrame:
                       lambda s: streams.streaming_od_flows(s, log, ckpt, DEFAULT_MONTHS))
     return streams.latest_by_key(spark, log, ["origin_zone_id", "destination_zone_id"],
                                  streams.OD_STREAM_VALUES)
+
+
+def zone_weather_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.zone_weather_response(_tables(spark, data_dir).zone_hourly)
+
+
+def corridor_hourly_profile(spark: SparkSession, data_dir: str, min_trips: int = 200) -> DataFrame:
+    return demand.corridor_hourly_profile(_tables(spark, data_dir).staged_trips, min_trips)
