@@ -198,7 +198,8 @@ def segments_dir(spark: SparkSession, data_dir: str) -> str:
         fs = p.getFileSystem(conf)
         if fs.exists(p):
             st = fs.getFileStatus(p)
-            h.update(f"{name}:{st.getLen()}:{st.getModificationTime()}".encode())
+            cs = fs.getContentSummary(p)
+            h.update(f"{name}:{st.getModificationTime()}:{cs.getLength()}:{cs.getFileCount()}".encode())
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/meterline/segments-{h.hexdigest()[:16]}"
 
 

@@ -21,7 +21,6 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
@@ -40,11 +39,15 @@ def build_session(app_name: str = "meterline", master: str | None = None,
     return spark
 
 
+# Runtime settings the jobs rely on; writers set their own codec and overwrite mode per write.
+RUNTIME_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled",
+                    "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
+
 def apply_session_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs rely on to an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
+    """Pin the session time zone to UTC and turn on adaptive execution in an existing session."""
+    for key in RUNTIME_SETTINGS:
+        spark.conf.set(key, SESSION_DEFAULTS[key])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
