@@ -130,16 +130,6 @@ def _valid_ks(n: int, ks) -> list[int]:
     return [k for k in ks if k < n]
 
 
-def _relabel(labels: DataFrame) -> DataFrame:
-    """Dense labels 0..m-1 per model, numbered by each cluster's smallest zone id."""
-    first = labels.groupBy("model", "cluster").agg(F.min("zone_id").alias("_first"))
-    order = first.groupBy("model").agg(F.collect_list(F.struct("_first", "cluster")).alias("_cs"))
-    ranked = order.select("model", F.posexplode(F.array_sort("_cs")).alias("new", "_c")).select(
-        "model", F.col("_c.cluster").alias("cluster"), F.col("new").cast("int").alias("_new"))
-    return (labels.join(F.broadcast(ranked), ["model", "cluster"])
-            .select("model", "k", "zone_id", F.col("_new").alias("cluster")))
-
-
 def kmeans_fit(vectors: DataFrame, k: int, seed: int, max_iter: int = 300):
     from pyspark.ml.clustering import KMeans
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec",
@@ -159,14 +149,23 @@ def kmeans_sweep(points: DataFrame, ks=range(3, 11), n_init: int = 10, seed: int
         model, cost = kmeans_fit(vectors, k, s, max_iter)
         return k, s, cost, model
 
-    best: dict[int, tuple[float, int, object]] = {}
+    fits: dict[int, list[tuple[float, int, object]]] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for k, s, cost, model in pool.map(run, tasks):
-            if k not in best or (cost, s) < best[k][:2]:
-                best[k] = (cost, s, model)
-    frames = [best[k][2].transform(vectors).select(
+            fits.setdefault(k, []).append((cost, s, model))
+
+    def covering(k: int):
+        # Lowest-cost restart whose labels use every cluster 0..k-1; MLlib can leave a centre empty.
+        ranked = sorted(fits[k], key=lambda f: (f[0], f[1]))
+        for cost, s, model in ranked:
+            used = model.transform(vectors).select(F.count_distinct("cluster")).first()[0]
+            if used == k:
+                return model
+        return ranked[0][2]
+
+    frames = [covering(k).transform(vectors).select(
         F.lit(f"kmeans_k{k}").alias("model"), F.lit(k).alias("k"), "zone_id",
-        F.col("cluster").cast("int").alias("cluster")) for k in sorted(best)]
+        F.col("cluster").cast("int").alias("cluster")) for k in sorted(fits)]
     labels = _union(points.sparkSession, frames).checkpoint()
     vectors.unpersist()
     return labels
