@@ -40,33 +40,52 @@ def _check_bound(pts: DataFrame, max_points: int) -> None:
                          f"{max_points}; score a sample instead")
 
 
-def silhouette(points: DataFrame, labels: DataFrame,
-               max_points: int = MAX_EXACT_POINTS) -> DataFrame:
-    """Per model: n_zones and mean silhouette (-1 when fewer than 2 labels)."""
+def _unrolled_dist(x: Column, y: Column, dim: int) -> Column:
+    """Euclidean distance of two length-``dim`` arrays as plain arithmetic (no nested lambdas)."""
+    terms = [(x[i] - y[i]) * (x[i] - y[i]) for i in range(dim)]
+    return F.sqrt(sum(terms[1:], terms[0]))
+
+
+def _dim(points: DataFrame) -> int:
+    row = points.select(F.max(F.size("features"))).first()
+    return int(row[0] or 0)
+
+
+def silhouette(points: DataFrame, labels: DataFrame, max_points: int = MAX_EXACT_POINTS,
+               dim: int | None = None) -> DataFrame:
+    """Per model: n_zones and mean silhouette (-1 when fewer than 2 labels).
+
+    Each model's points are grouped by cluster into one array per model, so a
+    point's distance sums per cluster take one pass over the model's points.
+    The scoring rows are spread over the cores before the pairwise work.
+    """
+    dim = dim if dim is not None else _dim(points)
     pts = labelled_points(points, labels)
     _check_bound(pts, max_points)
-    per_model = pts.groupBy("model").agg(
-        F.collect_list(F.struct("cluster", "features")).alias("_all"),
-        F.array_sort(F.collect_set("cluster")).alias("_labels"))
-    joined = pts.join(F.broadcast(per_model), "model")
-    dists = F.transform("_all", lambda p: F.struct(p["cluster"].alias("c"),
-                                                   _dist(F.col("features"), p["features"]).alias("d")))
-    per_cluster = F.transform("_labels", lambda c: F.struct(
-        c.alias("c"),
-        F.aggregate(F.filter("_d", lambda x: x["c"] == c), F.lit(0.0), lambda acc, x: acc + x["d"]).alias("s"),
-        F.size(F.filter("_d", lambda x: x["c"] == c)).alias("n")))
-    scored = (joined.withColumn("_d", dists)
-              .withColumn("_pc", per_cluster)
+    groups = (pts.groupBy("model", "cluster")
+              .agg(F.collect_list("features").alias("pts"))
+              .groupBy("model")
+              .agg(F.collect_list(F.struct("cluster", "pts")).alias("_groups")))
+    spread = pts.sparkSession.sparkContext.defaultParallelism
+    joined = (pts.join(F.broadcast(groups), "model")
+              .repartition(max(1, spread), "model", "zone_id"))
+    per_cluster = F.transform("_groups", lambda g: F.struct(
+        g["cluster"].alias("c"),
+        F.aggregate(g["pts"], F.lit(0.0),
+                    lambda acc, p: acc + _unrolled_dist(F.col("features"), p, dim)).alias("s"),
+        F.size(g["pts"]).alias("n")))
+    scored = (joined.withColumn("_pc", per_cluster)
               .withColumn("_own", F.filter("_pc", lambda x: x["c"] == F.col("cluster"))[0])
               .withColumn("_a", F.when(F.col("_own.n") > 1, F.col("_own.s") / (F.col("_own.n") - 1)))
               .withColumn("_b", F.array_min(F.transform(
                   F.filter("_pc", lambda x: x["c"] != F.col("cluster")), lambda x: x["s"] / x["n"])))
               .withColumn("_s", F.when(F.col("_own.n") <= 1, F.lit(0.0))
                           .when(F.greatest("_a", "_b") == 0, F.lit(0.0))
-                          .otherwise((F.col("_b") - F.col("_a")) / F.greatest("_a", "_b"))))
+                          .otherwise((F.col("_b") - F.col("_a")) / F.greatest("_a", "_b")))
+              .withColumn("_m", F.size("_groups")))
     return (scored.groupBy("model")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_zones"),
-                 F.avg("_s").alias("_mean"), F.max(F.size("_labels")).alias("_m"))
+                 F.avg("_s").alias("_mean"), F.max("_m").alias("_m"))
             .select("model", "n_zones",
                     F.when(F.col("_m") < 2, F.lit(-1.0)).otherwise(F.col("_mean")).alias("silhouette")))
 
@@ -123,7 +142,7 @@ def calinski_harabasz(points: DataFrame, labels: DataFrame, dim: int) -> DataFra
 def score_models(points: DataFrame, labels: DataFrame, dim: int,
                  max_points: int = MAX_EXACT_POINTS) -> DataFrame:
     """Silhouette, Davies-Bouldin and Calinski-Harabasz for every model in ``labels``."""
-    return (silhouette(points, labels, max_points)
+    return (silhouette(points, labels, max_points, dim)
             .join(davies_bouldin(points, labels, dim), "model")
             .join(calinski_harabasz(points, labels, dim), "model"))
 

@@ -180,8 +180,12 @@ def segment_zones(spark: SparkSession, features: DataFrame, cols=CLUSTER_FEATURE
         raise ValueError("no zone has all clustering features; nothing to segment "
                          "(a span without snow hours leaves every snow ratio NULL)")
     points = segments.standardize(complete, cols).checkpoint()
-    kmeans = segments.kmeans_sweep(points, ks, n_init, seed, parallelism=parallelism)
-    gmm = segments.gmm_sweep(points, ks, seed, gmm_n_init, parallelism=parallelism)
+    # The two families are independent: their fits overlap on the cluster.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        km = pool.submit(segments.kmeans_sweep, points, ks, n_init, seed, parallelism=parallelism)
+        gm = pool.submit(segments.gmm_sweep, points, ks, seed, gmm_n_init, parallelism=parallelism)
+        kmeans, gmm = km.result(), gm.result()
     labels = kmeans.unionByName(gmm).checkpoint()
     if labels.isEmpty():
         raise ValueError(f"no candidate model: {n} complete zones is too few for k in {list(ks)}")
