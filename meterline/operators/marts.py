@@ -115,7 +115,7 @@ def hourly_demand(zone_hourly_df: DataFrame) -> DataFrame:
     """Citywide demand per hour with trips.
 
     Precipitation and snowfall are summed over the hour's zone rows (so they
-    scale with the active zones), as the original mart does; temperature and
+    scale with the active zones; kept so the mart stays comparable over time); temperature and
     wind are means of the (identical) zone values.
     """
     return (zone_hourly_df.groupBy("ts_hour")

@@ -4,7 +4,7 @@ A folder holds ``trip_records``, ``weather_responses`` and ``taxi_zones`` as
 Parquet. Jobs that write (landing, silver, marts, segments, streams) write
 below a fresh folder inside the shared checkpoint folder of the session.
 Segment assignments are stored once per input folder and reused by the map
-and headline reports, as the dashboard reads stored segments.
+and headline reports, which read stored segments rather than refitting.
 """
 
 from __future__ import annotations
