@@ -155,7 +155,7 @@ def zones_geojson(zone_map_df: DataFrame) -> DataFrame:
         F.lit("Feature").alias("type"),
         F.struct(F.lit("MultiPolygon").alias("type"), F.col("geometry").alias("coordinates")).alias("geometry"),
         F.struct("zone_id", "zone", "borough", "cluster_name", "total_trips", "avg_fare").alias("properties"))
-    return zone_map_df.select("object_id", F.to_json(feature).alias("feature"))
+    return zone_map_df.select("object_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
 
 
 def write_geojson_features(features: DataFrame, path: str) -> None:

@@ -45,9 +45,10 @@ def test_zone_records_keep_shape_and_land_near_the_site(spark):
         assert -75.0 < lon < -73.0 and 40.0 < lat < 41.5
 
 
-def test_geojson_round_trips_zone_map(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_geojson_round_trips_zone_map(spark, folder):
     import json
-    t = TripTables(spark, DATA)
+    t = TripTables(spark, sf_dir(folder))
     zm = zonemap.zone_map(t.zones, spark.createDataFrame([(1, 0, "A")], "zone_id int, cluster int, cluster_name string"),
                           t.zone_features)
     by_id = {r["object_id"]: r for r in zm.collect()}
@@ -55,7 +56,8 @@ def test_geojson_round_trips_zone_map(spark):
         f = json.loads(r["feature"])
         src = by_id[r["object_id"]]
         assert f["type"] == "Feature" and f["geometry"]["type"] == "MultiPolygon"
-        assert f["geometry"]["coordinates"] == src["geometry"]
+        assert f["geometry"]["coordinates"] == (None if src["geometry"] is None else
+                                                [[[list(p) for p in ring] for ring in poly] for poly in src["geometry"]])
         for k in ("zone_id", "zone", "borough", "cluster_name", "total_trips", "avg_fare"):
             assert f["properties"][k] == src[k]
 
