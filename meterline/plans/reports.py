@@ -197,9 +197,9 @@ def segments_dir(spark: SparkSession, data_dir: str) -> str:
         p = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
         fs = p.getFileSystem(conf)
         if fs.exists(p):
-            st = fs.getFileStatus(p)
-            cs = fs.getContentSummary(p)
-            h.update(f"{name}:{st.getModificationTime()}:{cs.getLength()}:{cs.getFileCount()}".encode())
+            # One non-recursive listing: cheap on object stores, and any rewrite changes it.
+            for st in sorted(fs.listStatus(p), key=lambda x: x.getPath().getName()):
+                h.update(f"{name}:{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}".encode())
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/meterline/segments-{h.hexdigest()[:16]}"
 
 
