@@ -111,19 +111,21 @@ def zone_hourly(staged_trips: DataFrame, staged_weather: DataFrame,
     return attach_hour_weather(zone_hourly_trips(staged_trips), staged_weather, months)
 
 
-def hourly_demand(zone_hourly_df: DataFrame) -> DataFrame:
+def hourly_demand(zone_hourly_df: DataFrame, sum_over_zones: bool = True) -> DataFrame:
     """Citywide demand per hour with trips.
 
-    Precipitation and snowfall are summed over the hour's zone rows (so they
-    scale with the active zones; kept so the mart stays comparable over time); temperature and
-    wind are means of the (identical) zone values.
+    By default precipitation and snowfall are summed over the hour's zone rows
+    (so they scale with the active zones; kept so the mart stays comparable
+    over time); ``sum_over_zones=False`` gives the hour's plain reading.
+    Temperature and wind are means of the (identical) zone values.
     """
+    combine = F.sum if sum_over_zones else F.avg
     return (zone_hourly_df.groupBy("ts_hour")
             .agg(F.sum("trips").cast("bigint").alias("trips"),
                  F.sum("passengers").cast("bigint").alias("passengers"),
                  F.avg("temperature_c").alias("temperature_c"),
-                 F.sum("precipitation_mm").alias("precipitation_mm"),
-                 F.sum("snowfall_cm").alias("snowfall_cm"),
+                 combine("precipitation_mm").alias("precipitation_mm"),
+                 combine("snowfall_cm").alias("snowfall_cm"),
                  F.avg("wind_speed_kmh").alias("wind_speed_kmh"),
                  F.any_value("weather_category", True).alias("weather_category"))
             .select("ts_hour", "trips", "passengers", "temperature_c", "precipitation_mm",

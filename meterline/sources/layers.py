@@ -43,3 +43,11 @@ def scan_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         except AnalysisException:
             pass
     return spark.createDataFrame([], schema)
+
+
+def read_ordered(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """A stored mart in key order (hourly demand by ``ts_hour``, features by ``zone_id``).
+
+    Stored tables keep no order, so the order is applied on read.
+    """
+    return spark.read.parquet(path).orderBy(key)

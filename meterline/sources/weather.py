@@ -9,8 +9,9 @@ is keyed by hour, so it is small (bounded by the hours of the month span).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.config import DEFAULT_MONTHS, SILVER_WEATHER_COLUMNS, WEATHER_RENAMES
 from meterline.functions.timefuncs import month_span
@@ -22,6 +23,40 @@ def _lengths(hourly: Column) -> list[Column]:
     return [F.coalesce(F.size(hourly.getField(name)), F.lit(0)) for name in HOURLY_ARRAYS]
 
 
+HOURLY_SCHEMA = T.StructType(
+    [T.StructField("time", T.ArrayType(T.StringType()))]
+    + [T.StructField(src, T.ArrayType(T.IntegerType() if src == "weather_code" else T.DoubleType()))
+       for src, _ in WEATHER_RENAMES])
+
+FETCH_JSON_SCHEMA = T.StructType([
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("timezone", T.StringType()),
+    T.StructField("utc_offset_seconds", T.IntegerType()),
+    T.StructField("hourly", HOURLY_SCHEMA),
+])
+
+
+def scan_weather_json(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly-weather fetches saved as JSON documents, one document per file.
+
+    Each file becomes one fetch row in the shape of ``weather_responses``: the
+    id is a hash of the file path and the fetch time its modification time;
+    the requested span is the first to the last hour's date.
+    """
+    docs = (spark.read.schema(FETCH_JSON_SCHEMA).option("multiLine", True).json(path)
+            .withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_mtime", F.col("_metadata.file_modification_time")))
+    times = F.col("hourly.time")
+    return docs.select(
+        F.xxhash64("_file").alias("response_id"),
+        F.col("_mtime").cast("timestamp_ntz").alias("fetched_at"),
+        "latitude", "longitude", "timezone", "utc_offset_seconds",
+        F.to_date(F.element_at(times, 1)).alias("start_date"),
+        F.to_date(F.element_at(times, -1)).alias("end_date"),
+        "hourly")
+
+
 def fetch_lengths(responses: DataFrame) -> DataFrame:
     """One row per fetch: id, fetch time, shortest and longest hourly array, usable flag."""
     hourly = F.col("hourly")

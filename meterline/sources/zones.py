@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.config import MAX_ZONE_ID, MIN_ZONE_ID
 from meterline.functions.projection import NEW_YORK_LONG_ISLAND_FTUS, LambertConic, reproject_multipolygon
@@ -39,3 +40,40 @@ def zone_lookup(zones: DataFrame, columns: tuple[str, ...] = ("zone", "borough")
 
 def write_zones(zones: DataFrame, path: str) -> None:
     zones.write.mode("overwrite").option("compression", "zstd").parquet(path)
+
+
+GEOJSON_FEATURE_SCHEMA = T.StructType([
+    T.StructField("type", T.StringType()),
+    T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+    # Kept as raw JSON text: Polygon and MultiPolygon nest their coordinates differently.
+    T.StructField("geometry", T.StructType([
+        T.StructField("type", T.StringType()),
+        T.StructField("coordinates", T.StringType()),
+    ])),
+])
+_POLYGON = "array<array<array<double>>>"
+_MULTIPOLYGON = "array<array<array<array<double>>>>"
+
+
+def scan_zones_geojson(spark: SparkSession, path: str, collection: bool = False) -> DataFrame:
+    """Zone records from GeoJSON: one Feature per line, or FeatureCollection files.
+
+    Properties ``OBJECTID`` (or ``object_id``), ``LocationID`` (or ``zone_id``),
+    ``zone`` and ``borough`` become the zone columns; Polygon outlines are wrapped
+    as one-part MultiPolygons so every record has the same nesting.
+    """
+    if collection:
+        fc = T.StructType([T.StructField("features", T.ArrayType(GEOJSON_FEATURE_SCHEMA))])
+        feats = (spark.read.schema(fc).option("multiLine", True).json(path)
+                 .select(F.explode("features").alias("f")).select("f.*"))
+    else:
+        feats = spark.read.schema(GEOJSON_FEATURE_SCHEMA).json(path)
+    props, geom = F.col("properties"), F.col("geometry")
+    coords = geom.getField("coordinates")
+    multipolygon = (F.when(geom.getField("type") == "Polygon", F.array(F.from_json(coords, _POLYGON)))
+                    .when(geom.getField("type") == "MultiPolygon", F.from_json(coords, _MULTIPOLYGON)))
+    return feats.select(
+        F.coalesce(props["OBJECTID"], props["object_id"]).cast("bigint").alias("object_id"),
+        F.coalesce(props["LocationID"], props["zone_id"]).cast("int").alias("zone_id"),
+        props["zone"].alias("zone"), props["borough"].alias("borough"),
+        multipolygon.alias("geometry"))
