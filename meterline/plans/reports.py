@@ -224,15 +224,16 @@ def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.complete_features(_tables(spark, data_dir).zone_features)
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.standardize(segments.complete_features(_tables(spark, data_dir).zone_features))
-
-
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    # One row per zone: stored once so the statistics subquery does not rescan the trips.
     complete = segments.complete_features(_tables(spark, data_dir).zone_features).checkpoint()
     return segments.standardize(complete).checkpoint()
 
 
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _points(spark, data_dir)
+
+
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.kmeans_sweep(_points(spark, data_dir))
 
