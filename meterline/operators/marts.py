@@ -74,21 +74,34 @@ def _calendar_of_hour(ts: str = "ts_hour") -> list:
             dow.isin(0, 6).alias("is_weekend")]
 
 
+# Silver columns that cleaning guarantees non-NULL: their means are sums over the row count,
+# which keeps one count per group instead of one per mean in the shuffled partial rows.
+NON_NULL_MEASURES = ("trip_distance", "trip_duration_min", "avg_speed_mph", "fare_amount", "total_amount")
+
+
+def _mean_of_non_null(col: str, count: str = "trips"):
+    return F.col(f"_sum_{col}") / F.col(count)
+
+
 def zone_hourly_trips(staged_trips: DataFrame) -> DataFrame:
     """Trip measures per (pickup zone, pickup hour), before weather is attached."""
     tip, fare = F.col("tip_amount"), F.col("fare_amount")
     tip_ratio = F.when((tip != 0) & (fare != 0), tip / fare)
-    return (staged_trips
+    sums = (staged_trips
             .groupBy(F.col("pu_location_id").alias("zone_id"), F.col("pickup_hour_ts").alias("ts_hour"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("passenger_count").cast("bigint").alias("passengers"),
-                 F.avg("trip_distance").alias("avg_distance"),
-                 F.avg("trip_duration_min").alias("avg_duration_min"),
-                 F.avg("avg_speed_mph").alias("avg_speed_mph"),
-                 F.avg("fare_amount").alias("avg_fare"),
+                 *[F.sum(c).alias(f"_sum_{c}") for c in NON_NULL_MEASURES],
                  F.avg("tip_amount").alias("avg_tip"),
-                 F.avg("total_amount").alias("avg_total"),
                  F.avg(tip_ratio).alias("avg_tip_ratio")))
+    return sums.select("zone_id", "ts_hour", "trips", "passengers",
+                       _mean_of_non_null("trip_distance").alias("avg_distance"),
+                       _mean_of_non_null("trip_duration_min").alias("avg_duration_min"),
+                       _mean_of_non_null("avg_speed_mph").alias("avg_speed_mph"),
+                       _mean_of_non_null("fare_amount").alias("avg_fare"),
+                       "avg_tip",
+                       _mean_of_non_null("total_amount").alias("avg_total"),
+                       "avg_tip_ratio")
 
 
 def attach_hour_weather(zone_hours: DataFrame, staged_weather: DataFrame,
@@ -140,13 +153,15 @@ def od_flows(staged_trips: DataFrame, min_trips: int = 50) -> DataFrame:
 
 def od_pairs(staged_trips: DataFrame) -> DataFrame:
     """Count and means for every ordered zone pair with a trip (no minimum)."""
-    return (staged_trips
+    sums = (staged_trips
             .groupBy(F.col("pu_location_id").alias("origin_zone_id"),
                      F.col("do_location_id").alias("destination_zone_id"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("trips"),
-                 F.avg("trip_distance").alias("avg_distance"),
-                 F.avg("trip_duration_min").alias("avg_duration_min"),
-                 F.avg("total_amount").alias("avg_total")))
+                 *[F.sum(c).alias(f"_sum_{c}") for c in ("trip_distance", "trip_duration_min", "total_amount")]))
+    return sums.select("origin_zone_id", "destination_zone_id", "trips",
+                       _mean_of_non_null("trip_distance").alias("avg_distance"),
+                       _mean_of_non_null("trip_duration_min").alias("avg_duration_min"),
+                       _mean_of_non_null("total_amount").alias("avg_total"))
 
 
 def zone_features(zone_hourly_df: DataFrame) -> DataFrame:
