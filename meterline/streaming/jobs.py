@@ -79,12 +79,17 @@ def streaming_zone_hourly(stream: DataFrame, changelog: str, checkpoint: str, mo
                           available_now: bool = True) -> StreamingQuery:
     """Per (zone, hour) counts and means, updated as records (late ones too) arrive."""
     staged = marts.stage_trips(cleaning.clean_trips(stream, months))
+    # Cleaned measures are never NULL, so one count serves every mean and the state stays narrow.
     agg = (staged.groupBy(F.col("pu_location_id").alias("zone_id"), F.col("pickup_hour_ts").alias("ts_hour"))
            .agg(F.count(F.lit(1)).cast("bigint").alias("trips"),
                 F.sum("passenger_count").cast("bigint").alias("passengers"),
-                F.avg("fare_amount").alias("avg_fare"),
-                F.avg("trip_distance").alias("avg_distance"),
-                F.avg("total_amount").alias("avg_total")))
+                F.sum("fare_amount").alias("_fare"),
+                F.sum("trip_distance").alias("_distance"),
+                F.sum("total_amount").alias("_total"))
+           .select("zone_id", "ts_hour", "trips", "passengers",
+                   (F.col("_fare") / F.col("trips")).alias("avg_fare"),
+                   (F.col("_distance") / F.col("trips")).alias("avg_distance"),
+                   (F.col("_total") / F.col("trips")).alias("avg_total")))
     return _start_aggregate(agg, changelog, checkpoint, available_now)
 
 
@@ -107,9 +112,13 @@ def streaming_od_flows(stream: DataFrame, changelog: str, checkpoint: str, month
     agg = (staged.groupBy(F.col("pu_location_id").alias("origin_zone_id"),
                           F.col("do_location_id").alias("destination_zone_id"))
            .agg(F.count(F.lit(1)).cast("bigint").alias("trips"),
-                F.avg("trip_distance").alias("avg_distance"),
-                F.avg("trip_duration_min").alias("avg_duration_min"),
-                F.avg("total_amount").alias("avg_total")))
+                F.sum("trip_distance").alias("_distance"),
+                F.sum("trip_duration_min").alias("_duration"),
+                F.sum("total_amount").alias("_total"))
+           .select("origin_zone_id", "destination_zone_id", "trips",
+                   (F.col("_distance") / F.col("trips")).alias("avg_distance"),
+                   (F.col("_duration") / F.col("trips")).alias("avg_duration_min"),
+                   (F.col("_total") / F.col("trips")).alias("avg_total")))
     return _start_aggregate(agg, changelog, checkpoint, available_now)
 
 
