@@ -30,11 +30,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     shuffled = TripTables(spark, data)
     shuffled.__dict__["raw_trips"] = base.raw_trips.repartition(7, "tpep_dropoff_datetime")
 
-    def rows(df, key):
-        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
-                       for r in df.orderBy(*key).collect()), key=lambda r: tuple(str(v) for v in r))
-
-    assert rows(base.zone_features, ["zone_id"]) == rows(shuffled.zone_features, ["zone_id"])
-    assert rows(base.od_flows(), ["origin_zone_id", "destination_zone_id"]) == \
-        rows(shuffled.od_flows(), ["origin_zone_id", "destination_zone_id"])
-    assert rows(base.hourly_demand, ["ts_hour"]) == rows(shuffled.hourly_demand, ["ts_hour"])
+    def same(a, b, key):
+        ra, rb = a.orderBy(*key).collect(), b.orderBy(*key).collect()
+        assert len(ra) == len(rb)
+        for x, y in zip(ra, rb):
+            for u, v in zip(x, y):
+                if isinstance(u, float) and isinstance(v, float):
+                    assert u == pytest.approx(v, rel=1e-9, abs=1e-12)
+                else:
+                    assert u == v
+
+    same(base.zone_features, shuffled.zone_features, ["zone_id"])
+    same(base.od_flows(), shuffled.od_flows(), ["origin_zone_id", "destination_zone_id"])
+    same(base.hourly_demand, shuffled.hourly_demand, ["ts_hour"])
