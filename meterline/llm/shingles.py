@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -72,116 +71,146 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(total).view(np.int64)[0]) or 1
 
 
-def segment_keys(shingles: np.ndarray) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Keys of which two similar sets share at least one.
 
+    Elements in ``common`` (rising) are left out, as they would bring texts together that share no more
+    than a frequent passage. That leaves no similar pair out: without them, two sets differ in no more
+    elements than before.
+
     Sets are classed by size so that similar ones are in the same or in neighbouring classes, and a set
     has keys for its own class and for the next. A key stands for the elements in one segment of the
     hash range. Segments without elements get a key only if all the others might differ.
     """
     size, keys = len(shingles), []
     own = int(np.floor(np.log(size) / np.log(100 / PERCENT) + 1e-9)) if size else 0
+    if len(common):
+        shingles = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
     codes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ BASE))])
     for level in (own, own + 1) if size else ():
         largest = (100 / PERCENT) ** (level + 1)
         differ = int((100 - PERCENT) * 2 * largest / (100 + PERCENT))
         segments = differ + 1 + differ // 8
         edges = (np.arange(1, segments) * (2.0 ** 64 / segments)).astype(np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
+        cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         filled = cuts[1:] > cuts[:-1]
-        if segments - filled.sum() >= segments - differ:
+        if filled.sum() <= differ:
             filled[:] = True
         names = mixed(np.arange(segments, dtype=np.uint64) + np.uint64(level << 32))
         keys.append(mixed((codes[cuts[1:]] - codes[cuts[:-1]]) ^ names)[filled])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def similar(common: int, one: int, two: int) -> bool:
+def similar(common: np.ndarray, one: int, two: np.ndarray) -> np.ndarray:
     return 100 * common >= PERCENT * (one + two - common)
 
 
-@dataclass
-class Branch:
-    """Elements between two forks of the tree; ``skip`` is the next branch that is not below this one."""
-
-    parent: int
-    elements: frozenset[int]
-    last: int
-    depth: int
-    rows: range
-    shortest: int
-    longest: int
-    skip: int = 0
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1``, ... of several runs, one run after the other."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(counts.sum())
 
 
 class PrefixTree:
-    """Ordered sets, stored by their common beginnings."""
-
-    def __init__(self, sets: list[list[int]]):
-        self.sets = sorted(sets)
-        self.branches: list[Branch] = []
-        stack = [(0, len(self.sets), 0, -1)]
-        while stack:
-            low, high, depth, parent = stack.pop()
-            first, last = self.sets[low], self.sets[high - 1]
-            end = depth
+    """Ordered sets, stored by their common beginnings.
+
+    A branch holds the elements between two forks and the rows (sets in order) that go through it. The
+    branches that start at one fork are neighbours, so a whole generation is followed at once.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
+        self.sizes = np.array([len(sets[i]) for i in self.order])
+        _, places = np.unique(np.concatenate(sets), return_inverse=True)
+        cuts = np.cumsum([0, *map(len, sets)])
+        # Elements as their places in the common order: smaller numbers for the same comparisons.
+        self.sets = [places[cuts[i]:cuts[i + 1]] for i in self.order]
+        self.marked = np.zeros(places.max(initial=0) + 1, dtype=bool)
+        lists, branches, elements, waiting = [s.tolist() for s in self.sets], [], [], [(0, len(sets), 0)]
+        for low, high, depth in waiting:  # grows while it is read
+            first, last, end = lists[low], lists[high - 1], depth
             while end < min(len(first), len(last)) and first[end] == last[end]:
                 end += 1
-            sizes = [len(s) for s in self.sets[low:high]]
-            self.branches.append(Branch(parent, frozenset(first[depth:end]), first[end - 1] if end else 0, end,
-                                        range(low, high), min(sizes), max(sizes)))
-            here, forks, at = len(self.branches) - 1, [], low
+            elements.append(self.sets[low][depth:end])
+            at, children = low + (len(first) == end), len(waiting)
             while at < high and high - low > 1:
-                if len(self.sets[at]) == end:  # this set ends at the fork
-                    at += 1
-                    continue
-                until = bisect_right(self.sets, self.sets[at][end], at, high, key=lambda s: s[end])
-                forks.append((at, until, end, here))
+                until = bisect_right(lists, lists[at][end], at, high, key=lambda s: s[end])
+                waiting.append((at, until, end))
                 at = until
-            stack += reversed(forks)
-        following = len(self.branches)
-        for i in range(len(self.branches) - 1, -1, -1):
-            branch = self.branches[i]
-            following = i + 1
-            while following < len(self.branches) and self.branches[following].rows.start < branch.rows.stop \
-                    and self.branches[following].depth > branch.depth:
-                following = self.branches[following].skip
-            branch.skip = following
-
-    def matches(self, query: list[int], done: np.ndarray) -> list[int]:
-        """Rows of the tree similar to ``query``; branches whose rows are all ``done`` are left out."""
-        elements, overlaps, found, i = set(query), [0] * len(self.branches), [], 0
-        size = len(query)
-        while i < len(self.branches):
-            b = self.branches[i]
-            common = (overlaps[b.parent] if b.parent >= 0 else 0) + len(b.elements & elements)
-            overlaps[i] = common
-            ahead = min(b.longest - b.depth, size - (bisect_right(query, b.last) if b.depth else 0))
-            if not similar(common + ahead, size, max(b.shortest, common + ahead)) or done[b.rows.start:b.rows.stop].all():
-                i = b.skip
-                continue
-            found += [r for r in b.rows if len(self.sets[r]) == b.depth and similar(common, size, b.depth)] \
-                if b.shortest == b.depth else []
-            i += 1
-        return found
+            branches.append((low, high, end, first[end - 1] if end else -1, self.sizes[low:high].min(),
+                             self.sizes[low:high].max(), end - depth, children, len(waiting) - children))
+        (self.low, self.high, self.depth, self.last, self.shortest, self.longest, self.length, self.child,
+         self.children) = np.array(branches, dtype=np.int64).T
+        self.elements, self.start = np.concatenate(elements), np.cumsum(self.length) - self.length
+
+    def matches(self, row: int, done: np.ndarray) -> np.ndarray:
+        """Rows similar to the set at ``row``.
+
+        A branch is left when the elements ahead cannot reach the threshold, or all its rows are ``done``.
+        """
+        query, found = self.sets[row], []
+        size, finished = len(query), np.concatenate([[0], np.cumsum(done)])
+        self.marked[query] = True
+        branch, overlap = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
+        while len(branch):
+            open_rows = finished[self.high[branch]] - finished[self.low[branch]] < self.high[branch] - self.low[branch]
+            branch, overlap = branch[open_rows], overlap[open_rows]
+            length = self.length[branch]
+            hits = np.concatenate([[0], np.cumsum(self.marked[self.elements[spread(self.start[branch], length)]])])
+            ends = np.cumsum(length)
+            overlap = overlap + hits[ends] - hits[ends - length]
+            ended = (self.shortest[branch] == self.depth[branch]) & similar(overlap, size, self.depth[branch])
+            found.append(self.low[branch[ended]])
+            ahead = np.minimum(self.longest[branch] - self.depth[branch],
+                               size - np.searchsorted(query, self.last[branch], side="right"))
+            best = overlap + ahead
+            on = similar(best, size, np.maximum(self.shortest[branch], best)) & (self.children[branch] > 0)
+            counts = self.children[branch[on]]
+            branch, overlap = spread(self.child[branch[on]], counts), np.repeat(overlap[on], counts)
+        self.marked[query] = False
+        return np.concatenate(found)
 
 
 def similar_components(sets: list[np.ndarray]) -> np.ndarray:
-    """For each of some distinct sets, the place of the first set in its component of similar sets.
+    """For each of some distinct sets, the place of one set that stands for its component of similar sets.
 
-    Sets that are already connected are not compared again, so a tight group costs few searches.
+    Sets that are already connected are not compared again, so a tight group costs few searches. After
+    some searches, the largest component needs none of its own: a link from it to another set is found
+    from the other side.
     """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
-    tree = PrefixTree([sets[i].tolist() for i in order])
+    tree = PrefixTree(sets)
     labels = np.arange(len(sets))
-    for row, query in enumerate(tree.sets):
-        found = np.array(tree.matches(query, labels == labels[row]), dtype=np.int64)
+    first = np.unique(np.linspace(0, len(sets) - 1, 16).astype(int))
+    anchor = None
+    for row in [*first, *np.setdiff1d(labels, first)]:
+        if anchor is None and row not in first:
+            anchor = np.bincount(labels).argmax()
+        if anchor is not None and labels[row] == labels[anchor]:
+            continue
+        found = tree.matches(row, labels == labels[row])
         join_labels(labels, np.full(len(found), row), found)
     out = np.empty(len(sets), dtype=np.int64)
-    out[order] = np.array(order)[labels]
+    out[tree.order] = np.array(tree.order)[labels]
     return out
 
 
+def common_shingles(rows: DataFrame, one_in: int = 4, least: int = 10, most: int = 500_000) -> np.ndarray:
+    """The most frequent shingles, rising, as found in one of ``one_in`` texts.
+
+    They only steer which sets meet; the result is the same for any choice. Of texts with the same
+    smallest shingle one is counted, so that copies do not make their own shingles frequent.
+    """
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [s.view(np.int64) for s in map(shingle_set, batch["text"]) if len(s)]
+            yield pd.DataFrame({"low": [s[0] for s in found], "shingles": found})
+
+    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).mapInPandas(sets, "low long, shingles array<long>")
+    counts = (sample.dropDuplicates(["low"]).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+              .where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(most))
+    return np.sort(counts.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
 def similar_documents(docs: DataFrame, block_sets: int = 1500) -> DataFrame:
     """Group the rows of ``docs`` whose shingle sets are linked by a Jaccard similarity of 0.8 or more.
 
@@ -191,6 +220,7 @@ def similar_documents(docs: DataFrame, block_sets: int = 1500) -> DataFrame:
     groups are dealt into blocks of about ``block_sets`` sets, and each task compares two blocks.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
+    frequent = docs.sparkSession.sparkContext.broadcast(common_shingles(rows))
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -202,7 +232,7 @@ def similar_documents(docs: DataFrame, block_sets: int = 1500) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 sets = [shingle_set(t) for t in batch["text"][at:at + 500]]
-                found = [segment_keys(s) for s in sets]
+                found = [segment_keys(s, frequent.value) for s in sets]
                 frame = pd.DataFrame({"key": np.concatenate(found).view(np.int64),
                                       "node": np.repeat([set_id(s) for s in sets], [len(f) for f in found])})
                 yield frame.drop_duplicates()
@@ -235,8 +265,7 @@ def similar_documents(docs: DataFrame, block_sets: int = 1500) -> DataFrame:
         return pd.DataFrame({"a": ids, "b": ids[roots]})[roots != np.arange(len(ids))]
 
     texts = rows.join(bounded_broadcast(dealt, dealt.count()), F.col("doc_id") == F.col("holder"))
-    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where(
-        "blocks = 1 or mine != other or blocks > 1").select(
+    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "root", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"), "id", "text")
     links = pairs.groupBy("root", "one", "two").applyInPandas(compare, "a long, b long")
     linked = components(links)
@@ -252,3 +281,10 @@ def similar_documents(docs: DataFrame, block_sets: int = 1500) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups among all documents; see ``similar_documents``."""
     return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose group of similar documents has a smaller id; columns unchanged."""
+    found = similar_documents(docs).where("n_shingles > 0 and component_id != doc_id")
+    others = stored(found.select(F.col("doc_id").alias("_id")).distinct(), "near-copies")
+    return docs.join(bounded_broadcast(others, others.count()), F.col("doc_id") == F.col("_id"), "left_anti").select(docs.columns)
