@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import exact, mixing, packing, quality
+from meterline.llm import exact, mixing, packing, quality, shingles
 from meterline.llm.common import read_table, stored
 
 
@@ -24,6 +24,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return exact.keep_first_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return shingles.keep_one_of_each_group(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Order the documents so that every stretch holds the sources near their target weights."""
     return mixing.in_mixed_order(docs)
@@ -37,6 +42,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality classifier", keep_good_text),
     ("exact dedup", drop_exact_copies),
+    ("n-gram Jaccard join", drop_near_copies),
     ("mixing to target weights", mix),
     ("best-fit packing", pack),
 ]
