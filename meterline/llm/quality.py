@@ -17,7 +17,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.common import fold, read_table
@@ -170,12 +170,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return [r["text"] for r in picked], [int(r["_label"]) for r in picked]
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``score`` and ``predicted`` to every row of ``docs``, from its whole ``text`` alone.
-
-    A null text counts as empty. Columns of ``docs`` with these two names are replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, model: QualityModel, text: str = "text") -> Column:
+    """Probability of label 1 from a whole text alone; a null text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -184,10 +181,20 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
             yield pd.Series(fitted.scores(np.stack([fitted.pool(t) for t in batch])) if len(batch) else [],
                             dtype="float64")
 
-    return (docs.withColumn("score", score("text"))
+    return score(text)
+
+
+def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """Add ``score`` and ``predicted`` to every row of ``docs``. Columns of ``docs`` with these names are replaced."""
+    return (docs.withColumn("score", quality_score(docs.sparkSession, model))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that the classifier accepts, all columns unchanged."""
+    return docs.where(quality_score(docs.sparkSession, model) >= threshold)
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000,
                   max_chars: int = 20_000) -> QualityModel:
     """Fit on labelled rows outside the held-out fold (CRC-32 of the id, modulo 3, is 1)."""
