@@ -7,7 +7,6 @@ again as the next stage's ``docs``, so a stage can be repeated without those bef
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.llm import exact, mixing, packing, quality, shingles
 from meterline.llm.common import read_table, stored
@@ -16,7 +15,7 @@ from meterline.llm.common import read_table, stored
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.learn_quality(docs, read_table(spark, data_dir, "labels"))
-    return quality.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return quality.keep_good(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
