@@ -1,26 +1,27 @@
-"""Report labels. Numbers are rounded half to even on the exact double first,
-then printed, so the printed digits never depend on the formatter's own rounding."""
+"""Report labels, rounded half to even on the exact value of the double."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.numeric import round_half_even
+
+def _label(before: str, x: Column, digits: str, after: str) -> Column:
+    return F.concat(F.lit(before), F.call_function("format_number", x, F.lit(digits)), F.lit(after))
 
 
 def millions_label(x: Column) -> Column:
     """22010000 -> '22.0M'."""
-    return F.format_string("%.1fM", round_half_even(x.cast("double") / F.lit(1e6), 1))
+    return _label("", x.cast("double") / F.lit(1e6), "0.0", "M")
 
 
 def dollars_label(x: Column) -> Column:
-    """12.345 -> '$12.34' (half to even)."""
-    return F.format_string("$%.2f", round_half_even(x.cast("double"), 2))
+    """1.115 -> '$1.11', as the double lies below 1.115."""
+    return _label("$", x.cast("double"), "0.00", "")
 
 
 def miles_label(x: Column) -> Column:
-    return F.format_string("%.1f mi", round_half_even(x.cast("double"), 1))
+    return _label("", x.cast("double"), "0.0", " mi")
 
 
 def integer_label(x: Column) -> Column:

@@ -218,66 +218,6 @@ def borough_demand_by_hour(zone_hourly_df: DataFrame, zones: DataFrame) -> DataF
                     .alias("share")))
 
 
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), default arguments, over the raw tables.
-
-def _with_marts(body: str) -> str:
-    from meterline.operators.marts import (
-        HOURLY_DEMAND_SQL, STAGED_TRIPS_SQL, STAGED_WEATHER_SQL, ZONE_HOURLY_SQL,
-    )
-    return (f"WITH hd AS ({HOURLY_DEMAND_SQL}), zh AS ({ZONE_HOURLY_SQL}), "
-            f"st AS ({STAGED_TRIPS_SQL}), sw AS ({STAGED_WEATHER_SQL}) {body}")
-
-
-DEMAND_BY_HOUR_SQL = _with_marts(
-    "SELECT pickup_hour, avg(trips) AS avg_trips FROM hd GROUP BY pickup_hour")
-
-PEAK_HOUR_SQL = _with_marts("""
-, bh AS (SELECT pickup_hour, avg(trips) AS avg_trips FROM hd GROUP BY pickup_hour)
-SELECT (SELECT pickup_hour FROM bh ORDER BY avg_trips DESC, pickup_hour LIMIT 1) AS peak_hour,
-       max(avg_trips) AS peak_avg_trips,
-       CASE WHEN min(avg_trips) = 0 THEN 0.0 ELSE max(avg_trips) / min(avg_trips) END AS peak_to_low_ratio
-FROM bh
-""")
-
-DAILY_DEMAND_SQL = _with_marts("""
-, d AS (SELECT CAST(ts_hour AS DATE) AS day, sum(trips) AS trips FROM hd GROUP BY 1),
-s AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
-SELECT s.day, CAST(coalesce(d.trips, 0) AS BIGINT) AS trips FROM s LEFT JOIN d USING (day)
-""")
-
-DAILY_TREND_SQL = _with_marts("""
-, d AS (SELECT CAST(ts_hour AS DATE) AS day, sum(trips) AS trips FROM hd GROUP BY 1),
-s AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
-dd AS (SELECT s.day, CAST(coalesce(d.trips, 0) AS BIGINT) AS trips FROM s LEFT JOIN d USING (day))
-SELECT day, trips, avg(trips) OVER (ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS trend
-FROM dd
-""")
-
-WEEKLY_RHYTHM_SQL = _with_marts("""
-, days AS (SELECT * FROM (VALUES ('Mon', 1, 1), ('Tue', 2, 2), ('Wed', 3, 3), ('Thu', 4, 4),
-                                 ('Fri', 5, 5), ('Sat', 6, 6), ('Sun', 7, 0)) AS t(day_name, day_order, dow))
-SELECT day_name, CAST(day_order AS INTEGER) AS day_order,
-""" + ",\n".join(f"  avg(trips) FILTER (WHERE pickup_hour = {h}) AS hour_{h}" for h in range(24)) + """
-FROM days LEFT JOIN hd ON hd.pickup_dow = days.dow
-GROUP BY day_name, day_order
-""")
-
-DEMAND_BY_WEATHER_SQL = _with_marts("""
-, g AS (SELECT weather_category, avg(trips) AS avg_trips, CAST(count(*) AS BIGINT) AS hours
-        FROM hd WHERE weather_category IS NOT NULL GROUP BY 1)
-SELECT *, CAST(row_number() OVER (ORDER BY avg_trips DESC, weather_category) AS INTEGER) AS rank FROM g
-""")
-
-WEATHER_UPLIFT_SQL = _with_marts("""
-, m AS (SELECT avg(trips) FILTER (WHERE weather_category = 'clear') AS base,
-               avg(trips) FILTER (WHERE weather_category = 'rain') AS rain,
-               avg(trips) FILTER (WHERE weather_category = 'snow') AS snow FROM hd)
-SELECT 'rain' AS weather_category, CASE WHEN base <> 0 THEN (rain / base - 1) * 100 END AS uplift_pct FROM m
-UNION ALL
-SELECT 'snow', CASE WHEN base <> 0 THEN (snow / base - 1) * 100 END FROM m
-""")
-
 _BAND_CASE = """CASE WHEN temperature_c > -100 AND temperature_c <= 0 THEN '< 0°C'
           WHEN temperature_c > 0 AND temperature_c <= 10 THEN '0–10°C'
           WHEN temperature_c > 10 AND temperature_c <= 20 THEN '10–20°C'
@@ -289,50 +229,6 @@ _BAND_ORDER = """CASE WHEN temperature_c > -100 AND temperature_c <= 0 THEN 1
           WHEN temperature_c > 20 AND temperature_c <= 30 THEN 4
           WHEN temperature_c > 30 AND temperature_c <= 100 THEN 5 END"""
 
-DEMAND_BY_TEMPERATURE_SQL = _with_marts(f"""
-SELECT {_BAND_CASE} AS band, CAST({_BAND_ORDER} AS INTEGER) AS band_order,
-       avg(trips) AS avg_trips, CAST(count(*) AS BIGINT) AS hours
-FROM hd WHERE {_BAND_CASE} IS NOT NULL GROUP BY 1, 2
-""")
-
-BUSIEST_TEMPERATURE_SQL = _with_marts(f"""
-, b AS (SELECT {_BAND_CASE} AS band, {_BAND_ORDER} AS band_order, avg(trips) AS avg_trips
-        FROM hd WHERE {_BAND_CASE} IS NOT NULL GROUP BY 1, 2)
-SELECT band, avg_trips FROM b ORDER BY avg_trips DESC, band_order LIMIT 1
-""")
-
-HOURLY_DEMAND_FILLED_SQL = _with_marts("""
-, s AS (SELECT unnest(generate_series(min(ts_hour), max(ts_hour), INTERVAL 1 HOUR)) AS ts_hour FROM hd)
-SELECT s.ts_hour, CAST(coalesce(hd.trips, 0) AS BIGINT) AS trips, sw.weather_category, sw.temperature_c
-FROM s LEFT JOIN hd ON hd.ts_hour = s.ts_hour LEFT JOIN sw ON sw.weather_ts = s.ts_hour
-""")
-
-ZONE_PEAK_HOURS_SQL = _with_marts("""
-, ph AS (SELECT zone_id, pickup_hour, sum(trips) AS t FROM zh GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY t DESC, pickup_hour) AS rn,
-             sum(t) OVER (PARTITION BY zone_id) AS total FROM ph)
-SELECT zone_id, pickup_hour AS peak_hour, CAST(t AS BIGINT) AS peak_trips,
-       CAST(total AS BIGINT) AS total_trips, t / total AS peak_share
-FROM r WHERE rn = 1
-""")
-
-MONTHLY_ZONE_TRIPS_SQL = _with_marts("""
-, m AS (SELECT pu_location_id AS zone_id, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
-               CAST(count(*) AS BIGINT) AS trips FROM st GROUP BY 1, 2)
-SELECT a.zone_id, a.pickup_month, a.trips, b.trips AS prev_trips,
-       CASE WHEN b.trips IS NOT NULL THEN (a.trips / b.trips - 1) * 100 END AS change_pct
-FROM m a LEFT JOIN m b ON a.zone_id = b.zone_id
- AND b.pickup_month = strftime(CAST(a.pickup_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
-""")
-
-BOROUGH_DEMAND_BY_HOUR_SQL = _with_marts("""
-, z AS (SELECT LocationID AS zone_id, arg_min(borough, OBJECTID) AS borough
-        FROM taxi_zones GROUP BY LocationID),
-b AS (SELECT coalesce(z.borough, 'Unknown') AS borough, zh.pickup_hour, CAST(sum(zh.trips) AS BIGINT) AS trips
-      FROM zh LEFT JOIN z USING (zone_id) GROUP BY 1, 2)
-SELECT borough, pickup_hour, trips, trips / sum(trips) OVER (PARTITION BY borough) AS share FROM b
-""")
-
 
 def metric_labels(kpis: DataFrame, uplift: DataFrame) -> DataFrame:
     """Formatted headline labels from the KPI row and the rain and snow uplift."""
@@ -382,22 +278,3 @@ def corridor_hourly_profile(staged_trips: DataFrame, min_trips: int = 200) -> Da
     return (per_hour.join(totals, ["origin_zone_id", "destination_zone_id"])
             .select("origin_zone_id", "destination_zone_id", "pickup_hour", "trips", "corridor_trips",
                     safe_ratio(F.col("trips"), F.col("corridor_trips")).alias("share")))
-
-
-ZONE_WEATHER_RESPONSE_SQL = _with_marts("""
-, r AS (SELECT zone_id, weather_category, CAST(count(*) AS BIGINT) AS zone_hours, avg(trips) AS avg_trips
-        FROM zh WHERE weather_category IS NOT NULL GROUP BY 1, 2)
-SELECT r.zone_id, r.weather_category, r.zone_hours, r.avg_trips, r.avg_trips / nullif(b.avg_trips, 0) AS ratio_to_clear
-FROM r LEFT JOIN r b ON b.zone_id = r.zone_id AND b.weather_category = 'clear'
-""")
-
-CORRIDOR_HOURLY_PROFILE_SQL = _with_marts("""
-, ph AS (SELECT pu_location_id AS origin_zone_id, do_location_id AS destination_zone_id, pickup_hour,
-                CAST(count(*) AS BIGINT) AS trips
-         FROM st WHERE pu_location_id <> do_location_id GROUP BY 1, 2, 3),
-t AS (SELECT origin_zone_id, destination_zone_id, CAST(sum(trips) AS BIGINT) AS corridor_trips
-      FROM ph GROUP BY 1, 2 HAVING sum(trips) >= 200)
-SELECT ph.origin_zone_id, ph.destination_zone_id, ph.pickup_hour, ph.trips, t.corridor_trips,
-       ph.trips / t.corridor_trips AS share
-FROM ph JOIN t USING (origin_zone_id, destination_zone_id)
-""")

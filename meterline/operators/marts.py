@@ -21,7 +21,6 @@ from meterline.config import (
 from meterline.functions.categories import weather_category
 from meterline.functions.numeric import safe_ratio
 from meterline.functions.timefuncs import day_of_week_sunday0, day_start, hour_start, hours_in_span
-from meterline.operators.cleaning import CLEAN_TRIPS_SQL
 from meterline.operators.sizing import bounded_broadcast
 from meterline.sources.weather import CLEAN_WEATHER_SQL
 
@@ -228,12 +227,6 @@ def weather_coverage(zone_hourly_df: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB), default months, over the raw tables. Each statement
 # is self-contained, built from the one before it.
 
-STAGED_TRIPS_SQL = f"""
-WITH clean_trips AS ({CLEAN_TRIPS_SQL})
-SELECT *, date_trunc('hour', tpep_pickup_datetime) AS pickup_hour_ts,
-       CAST(CAST(tpep_pickup_datetime AS DATE) AS TIMESTAMP) AS pickup_date
-FROM clean_trips
-"""
 
 STAGED_WEATHER_SQL = f"""
 WITH clean_weather AS ({CLEAN_WEATHER_SQL})
@@ -250,82 +243,3 @@ SELECT "timestamp" AS weather_ts, temperature_c, precipitation_mm, snowfall_cm,
             ELSE 'other' END AS weather_category
 FROM clean_weather
 """
-
-TRIPS_WITH_WEATHER_SQL = f"""
-WITH t AS ({STAGED_TRIPS_SQL}), w AS ({STAGED_WEATHER_SQL})
-SELECT t.*, w.temperature_c, w.precipitation_mm, w.snowfall_cm, w.wind_speed_kmh, w.visibility_m,
-       w.weather_code, w.cloud_cover_pct, w.apparent_temp_c, w.rain_mm, w.wind_gust_kmh,
-       w.weather_category
-FROM t LEFT JOIN w ON t.pickup_hour_ts = w.weather_ts
-"""
-
-ZONE_HOURLY_SQL = f"""
-WITH tw AS ({TRIPS_WITH_WEATHER_SQL})
-SELECT pu_location_id AS zone_id, pickup_hour_ts AS ts_hour, pickup_hour, pickup_dow, is_weekend,
-       CAST(count(*) AS BIGINT) AS trips,
-       CAST(sum(passenger_count) AS BIGINT) AS passengers,
-       avg(trip_distance) AS avg_distance, avg(trip_duration_min) AS avg_duration_min,
-       avg(avg_speed_mph) AS avg_speed_mph, avg(fare_amount) AS avg_fare,
-       avg(tip_amount) AS avg_tip, avg(total_amount) AS avg_total,
-       avg(nullif(tip_amount, 0) / nullif(fare_amount, 0)) AS avg_tip_ratio,
-       any_value(temperature_c) AS temperature_c, any_value(precipitation_mm) AS precipitation_mm,
-       any_value(snowfall_cm) AS snowfall_cm, any_value(wind_speed_kmh) AS wind_speed_kmh,
-       any_value(weather_category) AS weather_category
-FROM tw GROUP BY 1, 2, 3, 4, 5
-"""
-
-HOURLY_DEMAND_SQL = f"""
-WITH zh AS ({ZONE_HOURLY_SQL})
-SELECT ts_hour, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(passengers) AS BIGINT) AS passengers,
-       avg(temperature_c) AS temperature_c, sum(precipitation_mm) AS precipitation_mm,
-       sum(snowfall_cm) AS snowfall_cm, avg(wind_speed_kmh) AS wind_speed_kmh,
-       any_value(weather_category) AS weather_category,
-       any_value(pickup_hour) AS pickup_hour, any_value(pickup_dow) AS pickup_dow,
-       any_value(is_weekend) AS is_weekend
-FROM zh GROUP BY ts_hour
-"""
-
-OD_FLOWS_SQL = f"""
-WITH t AS ({STAGED_TRIPS_SQL})
-SELECT pu_location_id AS origin_zone_id, do_location_id AS destination_zone_id,
-       CAST(count(*) AS BIGINT) AS trips, avg(trip_distance) AS avg_distance,
-       avg(trip_duration_min) AS avg_duration_min, avg(total_amount) AS avg_total
-FROM t GROUP BY 1, 2 HAVING count(*) >= 50
-"""
-
-ZONE_FEATURES_SQL = f"""
-WITH zh AS ({ZONE_HOURLY_SQL})
-SELECT zone_id,
-       CAST(sum(trips) AS BIGINT) AS total_trips, CAST(sum(passengers) AS BIGINT) AS total_passengers,
-       avg(avg_distance) AS avg_distance, avg(avg_duration_min) AS avg_duration_min,
-       avg(avg_speed_mph) AS avg_speed_mph, avg(avg_fare) AS avg_fare, avg(avg_tip) AS avg_tip,
-       avg(avg_tip_ratio) AS avg_tip_ratio, avg(avg_total) AS avg_total,
-       sum(CASE WHEN pickup_hour BETWEEN 0 AND 5 THEN trips ELSE 0 END)::DOUBLE / nullif(sum(trips), 0) AS share_late_night,
-       sum(CASE WHEN pickup_hour BETWEEN 6 AND 9 THEN trips ELSE 0 END)::DOUBLE / nullif(sum(trips), 0) AS share_morning_rush,
-       sum(CASE WHEN pickup_hour BETWEEN 10 AND 15 THEN trips ELSE 0 END)::DOUBLE / nullif(sum(trips), 0) AS share_midday,
-       sum(CASE WHEN pickup_hour BETWEEN 16 AND 19 THEN trips ELSE 0 END)::DOUBLE / nullif(sum(trips), 0) AS share_evening_rush,
-       sum(CASE WHEN pickup_hour BETWEEN 20 AND 23 THEN trips ELSE 0 END)::DOUBLE / nullif(sum(trips), 0) AS share_evening,
-       sum(CASE WHEN is_weekend THEN trips ELSE 0 END)::DOUBLE / nullif(sum(trips), 0) AS share_weekend,
-       avg(CASE WHEN precipitation_mm > 1 THEN trips END)
-           / nullif(avg(CASE WHEN precipitation_mm <= 1 THEN trips END), 0) AS rain_demand_ratio,
-       avg(CASE WHEN snowfall_cm > 0.1 THEN trips END)
-           / nullif(avg(CASE WHEN snowfall_cm <= 0.1 THEN trips END), 0) AS snow_demand_ratio
-FROM zh GROUP BY zone_id
-"""
-
-DIM_ZONE_SQL = f"""
-WITH t AS ({STAGED_TRIPS_SQL})
-SELECT pu_location_id AS zone_id FROM t UNION SELECT do_location_id FROM t
-"""
-
-WEATHER_COVERAGE_SQL = f"""
-WITH tw AS ({TRIPS_WITH_WEATHER_SQL}), zh AS ({ZONE_HOURLY_SQL}),
-a AS (SELECT strftime(pickup_hour_ts, '%Y-%m') AS pickup_month, CAST(count(*) AS BIGINT) AS trips,
-             CAST(count(*) FILTER (WHERE weather_category IS NULL) AS BIGINT) AS trips_without_weather
-      FROM tw GROUP BY 1),
-b AS (SELECT strftime(ts_hour, '%Y-%m') AS pickup_month, CAST(count(*) AS BIGINT) AS zone_hours,
-             CAST(count(*) FILTER (WHERE weather_category IS NULL) AS BIGINT) AS zone_hours_without_weather
-      FROM zh GROUP BY 1)
-SELECT a.pickup_month, a.trips, a.trips_without_weather, b.zone_hours, b.zone_hours_without_weather
-FROM a JOIN b USING (pickup_month)
-"""

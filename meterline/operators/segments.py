@@ -70,16 +70,16 @@ SEGMENT_GUIDANCE: tuple[tuple[str, str, str], ...] = (
      "Zones whose trips run long and cost the most, typically airports and outer terminals.",
      "Stage vehicles in holding lots and time arrivals to flight and rail schedules."),
     ("Commuter Corridor",
-     "Zones whose demand peaks in the weekday morning and evening rush hours.",
+     "People travel to and from work here, so most pickups fall before nine and after four on working days.",
      "Shift capacity into the rush windows and reposition between the two peaks."),
     ("Nightlife & Weekend Hotspot",
-     "Zones busiest late at night and at weekends.",
+     "Bars, venues and visitors bring most of the trips, after dark and on Saturdays and Sundays.",
      "Schedule night and weekend shifts here and plan pickups around venue closing times."),
     ("Midday Business District",
      "Zones with a strong daytime peak between the rush hours.",
      "Cover the late morning to mid afternoon with short-hop capacity."),
     ("Weather-Sensitive Demand",
-     "Zones whose demand rises markedly in rain or snow.",
+     "People who otherwise walk or cycle take a taxi here once it is wet.",
      "Watch forecasts and move spare vehicles in before wet or snowy hours."),
     ("Low-Activity Residential",
      "Quiet zones without a distinctive time or weather pattern.",
@@ -178,34 +178,43 @@ def gmm_fit(vectors: DataFrame, k: int, seed: int, tol: float = 1e-3, max_iter:
     return model, model.summary.logLikelihood
 
 
+def moved_copies(points: DataFrame, copies: int = 4, distance: float = 0.05) -> DataFrame:
+    """Each point several times, every coordinate moved by a fixed pseudo-random step up to ``distance``."""
+    step = lambda i: (F.pmod(F.xxhash64("zone_id", "_copy", i), F.lit(2001)) / 1000 - 1) * distance
+    return (points.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+            .withColumn("features", F.transform("features", lambda x, i: x + step(i))).drop("_copy"))
+
+
 def gmm_sweep(points: DataFrame, ks=range(3, 11), seed: int = 42, n_init: int = 1,
               tol: float = 1e-3, parallelism: int = 16) -> DataFrame:
     """Full-covariance Gaussian mixture hard labels per k (model 'gmm_k<k>').
 
     With ``n_init`` > 1 the fit of highest log-likelihood is kept. A fit that
-    fails on a degenerate covariance is retried with the next seeds; a k with
-    no successful fit is left out rather than failing the sweep.
+    fails on a degenerate covariance is repeated on several slightly moved copies
+    of each point, which keeps every covariance from collapsing. If that fails too,
+    its error ends the sweep: every valid k has labels.
     """
     n = points.count()
     vectors = _vectors(points).cache()
+    moved = _vectors(moved_copies(points))
     tasks = [(k, seed + r) for k in _valid_ks(n, ks) for r in range(n_init)]
 
     def run(task):
         k, s = task
-        for attempt in range(4):
-            try:
-                model, ll = gmm_fit(vectors, k, s + 1000 * attempt, tol)
-                if ll == ll:  # NaN log-likelihood marks a collapsed fit
-                    return k, s, ll, model
-            except Exception as exc:  # MLlib raises on singular covariances
-                log.warning("mixture k=%d seed=%d failed: %s", k, s + 1000 * attempt, exc)
-        return k, s, None, None
+        try:
+            model, ll = gmm_fit(vectors, k, s, tol)
+            if ll == ll:  # NaN log-likelihood marks a collapsed fit
+                return k, s, ll, model
+        except Exception as exc:  # MLlib raises on singular covariances; any other cause recurs below
+            log.warning("mixture k=%d seed=%d failed: %s", k, s, exc)
+        model, ll = gmm_fit(moved, k, s, tol)
+        if ll != ll:
+            raise ValueError(f"the mixture of {k} components collapsed")
+        return k, s, ll, model
 
     best: dict[int, tuple[float, int, object]] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for k, s, ll, model in pool.map(run, tasks):
-            if model is None:
-                continue
             if k not in best or (-ll, s) < (-best[k][0], best[k][1]):
                 best[k] = (ll, s, model)
     frames = [best[k][2].transform(vectors).select(
@@ -343,13 +352,3 @@ def segment_corridors(staged_trips: DataFrame, clusters: DataFrame) -> DataFrame
             .join(o, "pu_location_id", "left").join(d, "do_location_id", "left")
             .groupBy("origin_cluster", "destination_cluster")
             .agg(F.count(F.lit(1)).cast("bigint").alias("trips"), F.avg("total_amount").alias("avg_total")))
-
-
-def _complete_sql():
-    from meterline.operators.marts import ZONE_FEATURES_SQL
-    cond = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in CLUSTER_FEATURES)
-    return f"WITH zf AS ({ZONE_FEATURES_SQL}) SELECT * FROM zf WHERE {cond}"
-
-
-# Reference SQL (DuckDB): zones with all fourteen clustering features, default months.
-COMPLETE_FEATURES_SQL = _complete_sql()

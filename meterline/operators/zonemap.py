@@ -161,76 +161,3 @@ def zones_geojson(zone_map_df: DataFrame) -> DataFrame:
 def write_geojson_features(features: DataFrame, path: str) -> None:
     """Writes the feature texts, one per line, as text files."""
     features.select("feature").write.mode("overwrite").text(path)
-
-
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), default arguments, over the raw tables.
-
-def _with_flows(body: str) -> str:
-    from meterline.operators.marts import OD_FLOWS_SQL, STAGED_TRIPS_SQL, ZONE_FEATURES_SQL
-    return (f"WITH flows AS ({OD_FLOWS_SQL}), st AS ({STAGED_TRIPS_SQL}), zf AS ({ZONE_FEATURES_SQL}), "
-            "names AS (SELECT LocationID AS zone_id, arg_min(zone, OBJECTID) AS zone FROM taxi_zones "
-            "GROUP BY LocationID), "
-            "zm AS (SELECT z.OBJECTID AS object_id, z.LocationID AS zone_id, "
-            "coalesce(zf.total_trips, 0) AS total_trips, "
-            "coalesce(round_even(zf.avg_fare, 2), 0.0) AS avg_fare "
-            "FROM taxi_zones z LEFT JOIN zf ON zf.zone_id = z.LocationID) " + body)
-
-
-NAMED_CORRIDORS_SQL = _with_flows("""
-SELECT f.origin_zone_id, f.destination_zone_id,
-       coalesce(o.zone, 'Unknown') AS origin_name, coalesce(d.zone, 'Unknown') AS destination_name,
-       coalesce(o.zone, 'Unknown') || '  →  ' || coalesce(d.zone, 'Unknown') AS route,
-       f.trips, f.avg_distance, f.avg_duration_min, f.avg_total
-FROM flows f LEFT JOIN names o ON o.zone_id = f.origin_zone_id
-LEFT JOIN names d ON d.zone_id = f.destination_zone_id
-WHERE f.trips >= 200 AND f.origin_zone_id <> f.destination_zone_id
-""")
-
-TOP_CORRIDORS_SQL = _with_flows("""
-, nc AS (
-    SELECT f.origin_zone_id, f.destination_zone_id,
-           coalesce(o.zone, 'Unknown') || '  →  ' || coalesce(d.zone, 'Unknown') AS route, f.trips
-    FROM flows f LEFT JOIN names o ON o.zone_id = f.origin_zone_id
-    LEFT JOIN names d ON d.zone_id = f.destination_zone_id
-    WHERE f.trips >= 200 AND f.origin_zone_id <> f.destination_zone_id)
-SELECT CAST(row_number() OVER (ORDER BY trips DESC, origin_zone_id, destination_zone_id) AS INTEGER) AS rank,
-       origin_zone_id, destination_zone_id, route, trips
-FROM nc ORDER BY rank LIMIT 12
-""")
-
-CORRIDOR_REVERSE_FLOWS_SQL = _with_flows("""
-, p AS (SELECT pu_location_id AS o, do_location_id AS d, count(*) AS trips FROM st
-        WHERE pu_location_id <> do_location_id GROUP BY 1, 2)
-SELECT a.o AS origin_zone_id, a.d AS destination_zone_id, CAST(a.trips AS BIGINT) AS trips,
-       CAST(coalesce(b.trips, 0) AS BIGINT) AS reverse_trips, coalesce(b.trips, 0) / a.trips AS reverse_share
-FROM p a LEFT JOIN p b ON b.o = a.d AND b.d = a.o
-WHERE a.trips >= 200
-""")
-
-QUANTILE_BREAKS_SQL = _with_flows("""
-, v AS (SELECT round_even(total_trips / 1000.0, 1) AS v FROM zm),
-q AS (SELECT list_sort(list_distinct(list_transform(
-          quantile_cont(v, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]), lambda x: round_even(x, 1)))) AS b
-      FROM v WHERE v > 0 HAVING count(*) > 0)
-SELECT CAST(i - 1 AS INTEGER) AS break_index, b[i] AS break_value
-FROM q, range(1, len(b) + 1) AS t(i)
-""")
-
-QUANTILE_CLASS_SQL = _with_flows("""
-, v AS (SELECT object_id, zone_id, round_even(total_trips / 1000.0, 1) AS metric_value FROM zm),
-q AS (SELECT list_sort(list_distinct(list_transform(
-          quantile_cont(metric_value, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]), lambda x: round_even(x, 1)))) AS b
-      FROM v WHERE metric_value > 0)
-SELECT object_id, zone_id, metric_value,
-       CAST(CASE WHEN metric_value > 0 AND len(b) >= 2 THEN
-            least(greatest(len(list_filter(b, lambda x: x <= metric_value)) - 1, 0), len(b) - 2) END AS INTEGER)
-         AS map_class
-FROM v, q
-""")
-
-RELATIVE_VOLUME_SQL = _with_flows("""
-SELECT object_id, zone_id, CAST(total_trips AS BIGINT) AS total_trips,
-       total_trips * 9000.0 / greatest((SELECT max(total_trips) FROM zm), 1) AS relative_volume
-FROM zm
-""")

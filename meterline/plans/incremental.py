@@ -92,23 +92,3 @@ def upsert_zone_hourly(spark: SparkSession, silver_path: str, staged_weather: Da
 
 def read_zone_hourly_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(store_path).select(*marts.ZONE_HOURLY_COLUMNS)
-
-
-def _sql():
-    from meterline.operators.cleaning import CLEAN_TRIPS_SQL
-    from meterline.operators.marts import ZONE_HOURLY_SQL
-    # With unchanged re-landed rows, each affected partition holds the clean rows of its pickup month.
-    replace = f"""
-WITH c AS ({CLEAN_TRIPS_SQL}),
-affected AS (
-    SELECT DISTINCT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month FROM ({CLEAN_TRIPS_SQL.replace(
-        "FROM trip_records", "FROM (SELECT * FROM trip_records WHERE file_month = '2025-03') AS trip_records")}) x)
-SELECT a.pickup_month, CAST(count(*) AS BIGINT) AS rows
-FROM affected a JOIN c ON strftime(c.tpep_pickup_datetime, '%Y-%m') = a.pickup_month
-GROUP BY a.pickup_month
-"""
-    return replace, ZONE_HOURLY_SQL
-
-
-# Reference SQL (DuckDB) for the incremental reports with '2025-03' re-landed unchanged.
-REPLACE_MONTH_PARTITION_SQL, UPSERT_ZONE_HOURLY_SQL = _sql()

@@ -70,6 +70,10 @@ class Layout:
 
 # -- silver -------------------------------------------------------------------
 
+class NoCompleteZones(ValueError):
+    """Too few zones have all clustering features, as in a span without snow."""
+
+
 def write_silver_trips(spark: SparkSession, raw: DataFrame, path: str,
                        months=DEFAULT_MONTHS) -> int:
     """Cleans ``raw`` and replaces silver trips (partitioned by pickup month).
@@ -177,7 +181,7 @@ def segment_zones(spark: SparkSession, features: DataFrame, cols=CLUSTER_FEATURE
     complete = segments.complete_features(features, cols).checkpoint()
     n = complete.count()
     if n == 0:
-        raise ValueError("no zone has all clustering features; nothing to segment "
+        raise NoCompleteZones("no zone has all clustering features; nothing to segment "
                          "(a span without snow hours leaves every snow ratio NULL)")
     points = segments.standardize(complete, cols).checkpoint()
     # The two families are independent: their fits overlap on the cluster.
@@ -188,7 +192,7 @@ def segment_zones(spark: SparkSession, features: DataFrame, cols=CLUSTER_FEATURE
         kmeans, gmm = km.result(), gm.result()
     labels = kmeans.unionByName(gmm).checkpoint()
     if labels.isEmpty():
-        raise ValueError(f"no candidate model: {n} complete zones is too few for k in {list(ks)}")
+        raise NoCompleteZones(f"no candidate model: {n} complete zones is too few for k in {list(ks)}")
     fams = labels.select("model", "k").distinct().withColumn(
         "family", F.when(F.col("model").startswith("kmeans"), F.lit("kmeans")).otherwise(F.lit("gmm")))
     scored = segments.select_model(
@@ -251,18 +255,3 @@ def refresh_all(spark: SparkSession, raw_trips: DataFrame, responses: DataFrame,
     schema = T.StructType([T.StructField("dataset", T.StringType(), False),
                            T.StructField("rows", T.LongType(), False)])
     return spark.createDataFrame(rows, schema)
-
-
-def _marts_sql():
-    from meterline.operators import marts as m
-    parts = [("stg_yellow_trips", m.STAGED_TRIPS_SQL), ("stg_weather_hourly", m.STAGED_WEATHER_SQL),
-             ("int_trips_with_weather", m.TRIPS_WITH_WEATHER_SQL), ("int_zone_hourly", m.ZONE_HOURLY_SQL),
-             ("dim_zone", m.DIM_ZONE_SQL), ("fct_zone_features", m.ZONE_FEATURES_SQL),
-             ("fct_hourly_demand", m.HOURLY_DEMAND_SQL), ("fct_flow_od", m.OD_FLOWS_SQL)]
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql}) AS q{i}"
-        for i, (name, sql) in enumerate(parts))
-
-
-# Reference SQL (DuckDB): the row counts published by build_demand_marts with default months.
-BUILD_DEMAND_MARTS_SQL = _marts_sql()

@@ -9,6 +9,7 @@ and headline reports, which read stored segments rather than refitting.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,16 +205,19 @@ def segments_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def ensure_segments(spark: SparkSession, data_dir: str) -> str:
-    """Runs and stores the segmentation of this folder unless a committed one exists."""
+    """Folder of this input's segments for reports; nothing is stored there if no zone is complete."""
     out = segments_dir(spark, data_dir)
     if not is_committed(spark, f"{out}/zone_clusters"):
-        seg = pipeline.segment_zones(spark, _tables(spark, data_dir).zone_features)
-        pipeline.write_segments(seg, out)
+        with contextlib.suppress(pipeline.NoCompleteZones):
+            segment_zones(spark, data_dir)
     return out
 
 
 def segment_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{ensure_segments(spark, data_dir)}/zone_clusters")
+    """Fit the segments anew and store them for the reports."""
+    out = segments_dir(spark, data_dir)
+    pipeline.write_segments(pipeline.segment_zones(spark, _tables(spark, data_dir).zone_features), out)
+    return spark.read.parquet(f"{out}/zone_clusters")
 
 
 def stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +261,7 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _zone_map(spark: SparkSession, data_dir: str, with_segments: bool) -> DataFrame:
     t = _tables(spark, data_dir)
-    clusters = (segment_zones(spark, data_dir) if with_segments
+    clusters = (pipeline.stored_segments(spark, ensure_segments(spark, data_dir)) if with_segments
                 else spark.createDataFrame([], pipeline.CLUSTER_SCHEMA))
     return zonemap.zone_map(t.zones, clusters, t.zone_features)
 

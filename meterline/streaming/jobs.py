@@ -120,32 +120,3 @@ def streaming_od_flows(stream: DataFrame, changelog: str, checkpoint: str, month
                    (F.col("_duration") / F.col("trips")).alias("avg_duration_min"),
                    (F.col("_total") / F.col("trips")).alias("avg_total")))
     return _start_aggregate(agg, changelog, checkpoint, available_now)
-
-
-# ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): once the whole table has streamed through, the
-# results equal these batch statements over the raw tables.
-
-def _sql():
-    from meterline.operators.cleaning import CLEAN_TRIPS_SQL
-    from meterline.operators.marts import HOURLY_DEMAND_SQL, STAGED_TRIPS_SQL, ZONE_HOURLY_SQL
-    clean = CLEAN_TRIPS_SQL
-    zone_hourly = f"""
-WITH zh AS ({ZONE_HOURLY_SQL})
-SELECT zone_id, ts_hour, trips, passengers, avg_fare, avg_distance, avg_total FROM zh
-"""
-    hourly = f"""
-WITH hd AS ({HOURLY_DEMAND_SQL})
-SELECT ts_hour, trips, passengers, weather_category FROM hd
-"""
-    flows = f"""
-WITH t AS ({STAGED_TRIPS_SQL})
-SELECT pu_location_id AS origin_zone_id, do_location_id AS destination_zone_id,
-       CAST(count(*) AS BIGINT) AS trips, avg(trip_distance) AS avg_distance,
-       avg(trip_duration_min) AS avg_duration_min, avg(total_amount) AS avg_total
-FROM t GROUP BY 1, 2
-"""
-    return clean, zone_hourly, hourly, flows
-
-
-STREAMING_CLEAN_TRIPS_SQL, STREAMING_ZONE_HOURLY_SQL, STREAMING_HOURLY_DEMAND_SQL, STREAMING_OD_FLOWS_SQL = _sql()
