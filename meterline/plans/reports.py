@@ -13,7 +13,6 @@ import contextlib
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterline.config import DEFAULT_MONTHS
 from meterline.operators import approx, cleaning, demand, marts, quality, segments, zonemap
