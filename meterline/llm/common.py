@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +30,17 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def with_running_start(df: DataFrame, group: str, value: str, order: list[str], name: str,
-                       rows_per_part: int = 100_000) -> DataFrame:
+def with_running_start(df: DataFrame, group: str, value: str, order: list[str], name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of ``group`` that come before each row.
 
     Rows come in hash order of ``order``. Each group is dealt into parts by that hash, so a group
-    that holds most rows is still summed by many tasks; only the parts' totals are summed in one.
+    that holds most rows is still summed by many tasks; only the parts' totals are summed in one. There
+    are about as many parts as rows in a part, so neither sum grows faster than the root of the table.
     ``df`` must be a stored table, as it is read three times.
     """
     from pyspark.sql import Window
 
-    parts = max(1, df.count() // rows_per_part)
+    parts = max(1, isqrt(df.count()))
     dealt = df.withColumn("_h", F.xxhash64(*order)).withColumn("_part", F.pmod("_h", F.lit(parts)))
     totals = dealt.groupBy(group, "_part").agg(F.sum(value).alias("_total"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
