@@ -1,8 +1,7 @@
 """Bounded-memory approximations for very large inputs.
 
-* ``approx_top_corridors``: a Misra-Gries frequent-items summary per task
-  (at most ``ceil(1/eps)`` counters), merged across tasks; mergeable summaries
-  keep the guarantee ``c - eps*N <= estimate <= c`` (Agarwal et al., 2012).
+* ``approx_top_corridors``: Spark's mergeable frequent-items sketch, whose
+  counts are off by at most ``3.5 / tracked`` of all rows.
 * ``approx_quantile_breaks``: map breaks from ``percentile_approx``, a
   mergeable quantile summary with rank error ``1/accuracy``.
 * ``sampled_silhouette``: the exact silhouette of a seeded uniform sample.
@@ -12,67 +11,33 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterline.operators.scores import silhouette, sample_zones
 from meterline.operators.zonemap import QUANTILE_PROBS, _rounded_breaks, explode_breaks, metric_value
 
-PAIR_COUNT_SCHEMA = T.StructType([
-    T.StructField("origin_zone_id", T.IntegerType()),
-    T.StructField("destination_zone_id", T.IntegerType()),
-    T.StructField("c", T.LongType()),
-])
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``capacity`` counters."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summarise(capacity: int):
-    def run(batches):
-        summary = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            local = pdf.groupby(["origin_zone_id", "destination_zone_id"]).size()
-            merged = local if summary is None else summary.add(local, fill_value=0)
-            summary = _prune(merged.astype("int64"), capacity)
-        if summary is not None and len(summary):
-            out = summary.rename("c").reset_index()
-            yield out.astype({"origin_zone_id": "int32", "destination_zone_id": "int32", "c": "int64"})
-    return run
+# More than all ordered pairs of the 265 valid zones: with so many tracked, counts are exact.
+ALL_PAIRS = 100_000
 
 
 def approx_top_corridors(staged_trips: DataFrame, n: int = 12, eps: float = 1e-4) -> DataFrame:
     """Approximate ``n`` busiest ordered pairs between different zones.
 
-    Each row's estimate is within ``eps * N`` below its true count (N = trips
-    between different zones), so every pair whose true count beats the n-th
-    largest by more than ``2 * eps * N`` is returned.
+    Each estimate is within ``eps * N`` of the true count (N = trips between
+    different zones), so every pair whose true count beats the n-th largest by
+    more than ``2 * eps * N`` is returned.
     """
-    capacity = max(1, math.ceil(1.0 / eps))
-    pairs = (staged_trips.select(F.col("pu_location_id").alias("origin_zone_id"),
-                                 F.col("do_location_id").alias("destination_zone_id"))
-             .filter(F.col("origin_zone_id") != F.col("destination_zone_id")))
-    partial = pairs.mapInPandas(_summarise(capacity), PAIR_COUNT_SCHEMA)
-    merged = partial.groupBy("origin_zone_id", "destination_zone_id").agg(F.sum("c").alias("c"))
-    # Global reduction: subtract the (capacity+1)-th largest merged count, if there is one.
-    kth = (merged.orderBy(F.desc("c")).limit(capacity + 1)
-           .agg(F.when(F.count(F.lit(1)) > capacity, F.min("c")).otherwise(F.lit(0)).alias("cut"))).scalar()
-    est = merged.select("origin_zone_id", "destination_zone_id",
-                        (F.col("c") - kth).cast("bigint").alias("est_trips")).filter(F.col("est_trips") > 0)
-    order = [F.desc("est_trips"), F.asc("origin_zone_id"), F.asc("destination_zone_id")]
-    top = est.orderBy(*order).limit(n)
-    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-            .select("rank", "origin_zone_id", "destination_zone_id", "est_trips"))
+    tracked = max(n, min(ALL_PAIRS, math.ceil(3.5 / eps)))
+    pairs = (staged_trips.filter(F.col("pu_location_id") != F.col("do_location_id"))
+             .select((F.col("pu_location_id") * 1000 + F.col("do_location_id")).alias("pair")))
+    top = (pairs.agg(F.expr(f"approx_top_k(pair, {n}, {tracked})").alias("top"))
+           .select(F.inline("top"))
+           .select((F.col("item") / 1000).cast("int").alias("origin_zone_id"),
+                   (F.col("item") % 1000).cast("int").alias("destination_zone_id"),
+                   F.col("count").cast("bigint").alias("est_trips")))
+    order = Window.orderBy(F.desc("est_trips"), "origin_zone_id", "destination_zone_id")
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "*")
 
 
 def approx_quantile_breaks(zone_map_df: DataFrame, metric: str = "trips",
@@ -87,8 +52,8 @@ def approx_quantile_breaks(zone_map_df: DataFrame, metric: str = "trips",
 
 def sampled_silhouette(points: DataFrame, labels: DataFrame, k: int,
                        sample_size: int = 10_000, seed: int = 42) -> DataFrame:
-    """Silhouette of the labelling over a seeded uniform sample of the points."""
+    """Silhouette of the labelling over a seeded uniform sample of the points; -1 without points."""
     sample = sample_zones(points, sample_size, seed)
-    s = silhouette(sample, labels.select(F.lit("sample").alias("model"), "zone_id", "cluster"),
-                   max_points=max(sample_size, 1))
-    return s.select(F.lit(k).cast("int").alias("k"), F.col("n_zones").alias("sample_size"), "silhouette")
+    s = silhouette(sample, labels.select(F.lit("sample").alias("model"), "zone_id", "cluster"))
+    return s.agg(F.lit(k).cast("int").alias("k"), F.coalesce(F.max("n_zones"), F.lit(0)).cast("bigint").alias("sample_size"),
+                 F.coalesce(F.max("silhouette"), F.lit(-1.0)).alias("silhouette"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from meterline.functions.categories import temperature_band, temperature_band_order
 from meterline.functions.numeric import safe_ratio
+from meterline.functions.timefuncs import hour_start
 from meterline.operators.sizing import bounded_broadcast
 from meterline.sources.zones import zone_lookup
 
@@ -194,14 +195,12 @@ def monthly_zone_trips(staged_trips: DataFrame) -> DataFrame:
                .groupBy(F.col("pu_location_id").alias("zone_id"),
                         F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("pickup_month"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("trips")))
-    nxt = F.date_format(F.add_months(F.to_date(F.concat(F.col("pickup_month"), F.lit("-01"))), 1),
-                        "yyyy-MM")
-    prev = monthly.select("zone_id", nxt.alias("pickup_month"), F.col("trips").alias("prev_trips"))
-    return (monthly.join(prev, ["zone_id", "pickup_month"], "left")
-            .select("zone_id", "pickup_month", "trips", "prev_trips",
-                    F.when(F.col("prev_trips").isNotNull(),
-                           (F.col("trips") / F.col("prev_trips") - F.lit(1.0)) * F.lit(100.0))
-                     .alias("change_pct")))
+    month = F.to_date(F.concat(F.col("pickup_month"), F.lit("-01")))
+    before = Window.partitionBy("zone_id").orderBy("pickup_month")
+    follows = F.lag(month).over(before) == F.add_months(month, -1)
+    prev = F.when(follows, F.lag("trips").over(before))
+    return (monthly.withColumn("prev_trips", prev)
+            .withColumn("change_pct", (F.col("trips") / F.col("prev_trips") - F.lit(1.0)) * F.lit(100.0)))
 
 
 def borough_demand_by_hour(zone_hourly_df: DataFrame, zones: DataFrame) -> DataFrame:
@@ -218,18 +217,6 @@ def borough_demand_by_hour(zone_hourly_df: DataFrame, zones: DataFrame) -> DataF
                     .alias("share")))
 
 
-_BAND_CASE = """CASE WHEN temperature_c > -100 AND temperature_c <= 0 THEN '< 0°C'
-          WHEN temperature_c > 0 AND temperature_c <= 10 THEN '0–10°C'
-          WHEN temperature_c > 10 AND temperature_c <= 20 THEN '10–20°C'
-          WHEN temperature_c > 20 AND temperature_c <= 30 THEN '20–30°C'
-          WHEN temperature_c > 30 AND temperature_c <= 100 THEN '30°C +' END"""
-_BAND_ORDER = """CASE WHEN temperature_c > -100 AND temperature_c <= 0 THEN 1
-          WHEN temperature_c > 0 AND temperature_c <= 10 THEN 2
-          WHEN temperature_c > 10 AND temperature_c <= 20 THEN 3
-          WHEN temperature_c > 20 AND temperature_c <= 30 THEN 4
-          WHEN temperature_c > 30 AND temperature_c <= 100 THEN 5 END"""
-
-
 def metric_labels(kpis: DataFrame, uplift: DataFrame) -> DataFrame:
     """Formatted headline labels from the KPI row and the rain and snow uplift."""
     from meterline.functions.formatting import (
@@ -278,3 +265,57 @@ def corridor_hourly_profile(staged_trips: DataFrame, min_trips: int = 200) -> Da
     return (per_hour.join(totals, ["origin_zone_id", "destination_zone_id"])
             .select("origin_zone_id", "destination_zone_id", "pickup_hour", "trips", "corridor_trips",
                     safe_ratio(F.col("trips"), F.col("corridor_trips")).alias("share")))
+
+
+def zone_fare_mix(trips: DataFrame) -> DataFrame:
+    """Per pickup zone, payment type and rate code: trips and their share of the zone's trips.
+
+    Separates zones of airport flat fares from cash-heavy ones. Missing codes form groups of their own.
+    """
+    mix = (trips.groupBy(F.col("pu_location_id").alias("zone_id"), "payment_type", "rate_code_id")
+           .agg(F.count(F.lit(1)).cast("bigint").alias("trips")))
+    among = lambda *keys: F.sum("trips").over(Window.partitionBy("zone_id", *keys))
+    return mix.select("*", (F.col("trips") / among()).alias("share"),
+                      (among("payment_type") / among()).alias("payment_share"),
+                      (among("rate_code_id") / among()).alias("rate_code_share"))
+
+
+# Parts of the day, each with its first hour.
+DAY_PERIODS = (("late_night", 0), ("morning_rush", 6), ("midday", 10), ("evening_rush", 16), ("evening", 20))
+
+
+def corridor_travel_times(staged_trips: DataFrame, min_trips: int = 50) -> DataFrame:
+    """Typical (median) and slow-case (90th percentile) minutes of each busy zone pair by part of the day.
+
+    A pair needs ``min_trips`` over the whole day. The exact quantiles come from counts per distinct
+    duration, which are combined before the shuffle.
+    """
+    period = F.lit(DAY_PERIODS[0][0])
+    for name, first in DAY_PERIODS[1:]:
+        period = F.when(F.col("pickup_hour") >= first, F.lit(name)).otherwise(period)
+    pair = [F.col("pu_location_id").alias("origin_zone_id"), F.col("do_location_id").alias("destination_zone_id")]
+    times = (staged_trips.groupBy(*pair, period.alias("period"))
+             .agg(F.count(F.lit(1)).cast("bigint").alias("trips"),
+                  F.percentile("trip_duration_min", F.array(F.lit(0.5), F.lit(0.9))).alias("_q")))
+    of_pair = F.sum("trips").over(Window.partitionBy("origin_zone_id", "destination_zone_id"))
+    return (times.withColumn("_all", of_pair).filter(F.col("_all") >= min_trips)
+            .select("origin_zone_id", "destination_zone_id", "period", "trips",
+                    F.col("_q")[0].alias("median_min"), F.col("_q")[1].alias("p90_min")))
+
+
+def zone_vehicle_balance(trips: DataFrame) -> DataFrame:
+    """Per zone and hour: taxis leaving and arriving with passengers, and the surplus since midnight.
+
+    A trip counts as a pickup in the hour it starts and as a dropoff in the hour it ends.
+    """
+    stop = lambda zone, time, starts: F.struct(
+        F.col(zone).alias("zone_id"), hour_start(F.col(time)).alias("ts_hour"),
+        F.lit(starts).alias("starts"))
+    hours = (trips.select(F.inline(F.array(stop("pu_location_id", "tpep_pickup_datetime", True),
+                                           stop("do_location_id", "tpep_dropoff_datetime", False))))
+             .groupBy("zone_id", "ts_hour")
+             .agg(F.count_if("starts").cast("bigint").alias("pickups"),
+                  F.count_if(~F.col("starts")).cast("bigint").alias("dropoffs"))
+             .withColumn("balance", F.col("dropoffs") - F.col("pickups")))
+    since_midnight = Window.partitionBy("zone_id", F.to_date("ts_hour")).orderBy("ts_hour")
+    return hours.withColumn("day_balance", F.sum("balance").over(since_midnight))

@@ -5,10 +5,9 @@ Inputs are ``points`` (zone_id, features array<double>) and ``labels``
 keyed by ``model``.
 
 The exact silhouette needs every pairwise distance. Instead of emitting
-pairs as rows, each model's points are gathered into one array per model (the
-zone domain bounds it: at most 265 valid zone ids; ``max_points`` guards any
-other use) and joined back on ``model``; each point then sums its distances
-per cluster inside one row expression. Distances are plain Euclidean.
+pairs as rows, each cluster's points are gathered into blocks of bounded size;
+every point meets every block of its model once and sums its distances to it
+inside one row expression. Distances are plain Euclidean.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of points per model scored exactly; larger inputs use a sample.
-MAX_EXACT_POINTS = 20_000
+from meterline.operators.sizing import BROADCAST_BUDGET_BYTES
 
 
 def _sq_dist(a: Column, b: Column) -> Column:
@@ -33,17 +31,10 @@ def labelled_points(points: DataFrame, labels: DataFrame) -> DataFrame:
     return labels.select("model", "zone_id", "cluster").join(points, "zone_id")
 
 
-def _check_bound(pts: DataFrame, max_points: int) -> None:
-    biggest = pts.groupBy("model").count().agg(F.max("count")).first()[0]
-    if biggest is not None and biggest > max_points:
-        raise ValueError(f"{biggest} points in one model exceed the exact-score bound "
-                         f"{max_points}; score a sample instead")
-
-
 def _unrolled_dist(x: Column, y: Column, dim: int) -> Column:
     """Euclidean distance of two length-``dim`` arrays as plain arithmetic (no nested lambdas)."""
     terms = [(x[i] - y[i]) * (x[i] - y[i]) for i in range(dim)]
-    return F.sqrt(sum(terms[1:], terms[0]))
+    return F.sqrt(sum(terms, F.lit(0.0)))
 
 
 def _dim(points: DataFrame) -> int:
@@ -51,43 +42,41 @@ def _dim(points: DataFrame) -> int:
     return int(row[0] or 0)
 
 
-def silhouette(points: DataFrame, labels: DataFrame, max_points: int = MAX_EXACT_POINTS,
-               dim: int | None = None) -> DataFrame:
+def silhouette(points: DataFrame, labels: DataFrame, dim: int | None = None,
+               block_points: int = 1_000) -> DataFrame:
     """Per model: n_zones and mean silhouette (-1 when fewer than 2 labels).
 
-    Each model's points are grouped by cluster into one array per model, so a
-    point's distance sums per cluster take one pass over the model's points.
-    The scoring rows are spread over the cores before the pairwise work.
+    Blocks hold about ``block_points`` points. They are broadcast while all of
+    them fit the broadcast budget; beyond it, each is sent to one task.
     """
     dim = dim if dim is not None else _dim(points)
     pts = labelled_points(points, labels)
-    _check_bound(pts, max_points)
-    groups = (pts.groupBy("model", "cluster")
-              .agg(F.collect_list("features").alias("pts"))
-              .groupBy("model")
-              .agg(F.collect_list(F.struct("cluster", "pts")).alias("_groups")))
-    spread = pts.sparkSession.sparkContext.defaultParallelism
-    joined = (pts.join(F.broadcast(groups), "model")
-              .repartition(max(1, spread), "model", "zone_id"))
-    per_cluster = F.transform("_groups", lambda g: F.struct(
-        g["cluster"].alias("c"),
-        F.aggregate(g["pts"], F.lit(0.0),
-                    lambda acc, p: acc + _unrolled_dist(F.col("features"), p, dim)).alias("s"),
-        F.size(g["pts"]).alias("n")))
-    scored = (joined.withColumn("_pc", per_cluster)
-              .withColumn("_own", F.filter("_pc", lambda x: x["c"] == F.col("cluster"))[0])
-              .withColumn("_a", F.when(F.col("_own.n") > 1, F.col("_own.s") / (F.col("_own.n") - 1)))
-              .withColumn("_b", F.array_min(F.transform(
-                  F.filter("_pc", lambda x: x["c"] != F.col("cluster")), lambda x: x["s"] / x["n"])))
-              .withColumn("_s", F.when(F.col("_own.n") <= 1, F.lit(0.0))
-                          .when(F.greatest("_a", "_b") == 0, F.lit(0.0))
-                          .otherwise((F.col("_b") - F.col("_a")) / F.greatest("_a", "_b")))
-              .withColumn("_m", F.size("_groups")))
+    per_model = pts.groupBy("model").count().agg(F.max("count"), F.sum("count")).first()
+    largest, total = (int(n or 0) for n in per_model)
+    blocks = max(1, -(-largest // block_points))
+    others = (pts.groupBy("model", F.pmod(F.xxhash64("zone_id"), F.lit(blocks)).cast("int").alias("_block"),
+                          F.col("cluster").alias("_other"))
+              .agg(F.collect_list("features").alias("_points")))
+    if total * (8 * dim + 32) <= BROADCAST_BUDGET_BYTES:
+        others = F.broadcast(others)
+    cores = pts.sparkSession.sparkContext.defaultParallelism
+    distances = F.aggregate("_points", F.lit(0.0), lambda acc, p: acc + _unrolled_dist(F.col("features"), p, dim))
+    per_cluster = (pts.repartition(max(1, cores), "model", "zone_id")
+                   .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+                   .join(others, ["model", "_block"])
+                   .select("model", "zone_id", "cluster", "_other", distances.alias("_d"), F.size("_points").alias("_n"))
+                   .groupBy("model", "zone_id", "cluster", "_other")
+                   .agg(F.sum("_d").alias("_d"), F.sum("_n").alias("_n")))
+    own = F.col("cluster") == F.col("_other")
+    a, b = F.col("_a"), F.col("_b")
+    scored = (per_cluster.groupBy("model", "zone_id", "cluster")
+              .agg(F.max(F.when(own & (F.col("_n") > 1), F.col("_d") / (F.col("_n") - 1))).alias("_a"),
+                   F.min(F.when(~own, F.col("_d") / F.col("_n"))).alias("_b"))
+              .withColumn("_s", F.when(a.isNull() | (F.greatest(a, b) == 0), F.lit(0.0))
+                          .otherwise((b - a) / F.greatest(a, b))))
     return (scored.groupBy("model")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_zones"),
-                 F.avg("_s").alias("_mean"), F.max("_m").alias("_m"))
-            .select("model", "n_zones",
-                    F.when(F.col("_m") < 2, F.lit(-1.0)).otherwise(F.col("_mean")).alias("silhouette")))
+                 F.when(F.count("_b") == 0, F.lit(-1.0)).otherwise(F.avg("_s")).alias("silhouette")))
 
 
 def centroids(points: DataFrame, labels: DataFrame, dim: int) -> DataFrame:
@@ -139,10 +128,9 @@ def calinski_harabasz(points: DataFrame, labels: DataFrame, dim: int) -> DataFra
     return j.select("model", ch.alias("calinski_harabasz"))
 
 
-def score_models(points: DataFrame, labels: DataFrame, dim: int,
-                 max_points: int = MAX_EXACT_POINTS) -> DataFrame:
+def score_models(points: DataFrame, labels: DataFrame, dim: int) -> DataFrame:
     """Silhouette, Davies-Bouldin and Calinski-Harabasz for every model in ``labels``."""
-    return (silhouette(points, labels, max_points, dim)
+    return (silhouette(points, labels, dim)
             .join(davies_bouldin(points, labels, dim), "model")
             .join(calinski_harabasz(points, labels, dim), "model"))
 

@@ -10,7 +10,7 @@ scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,30 +32,49 @@ def _month_ranges(col: F.Column, months: list[str]) -> F.Column:
     return cond
 
 
-def affected_pickup_months(spark: SparkSession, bronze_root: str, relanded: list[str],
+def replace_partitions(df: DataFrame, path: str, key: str, values: list[str]) -> dict[str, int]:
+    """Replace the partitions ``values`` of ``key`` by the rows of ``df``; returns the rows of each.
+
+    A dynamic overwrite leaves a partition alone when it gets no rows, so such
+    a partition is overwritten with an empty table.
+    """
+    written = Observation("replaced partitions")
+    counts = [F.count_if(F.col(key) == v).alias(v) for v in values]
+    write_layer(df.observe(written, *counts), path, partition_by=(key,), dynamic=True)
+    rows = {v: int(written.get[v]) for v in values}
+    for value in (v for v in values if not rows[v]):
+        write_layer(df.sparkSession.createDataFrame([], df.drop(key).schema), f"{path.rstrip('/')}/{key}={value}")
+    return rows
+
+
+def affected_pickup_months(spark: SparkSession, bronze_root: str, silver_path: str, relanded: list[str],
                            months=DEFAULT_MONTHS) -> list[str]:
-    """Pickup months of the clean rows delivered in the re-landed file months (a short list)."""
-    raw = trip_src.scan_landed_trips(spark, bronze_root, sorted(set(relanded)))
-    clean = cleaning.with_pickup_month(cleaning.clean_trips(raw, months))
-    return sorted(r[0] for r in clean.select("pickup_month").distinct().collect())
+    """Pickup months of the clean rows that the re-landed files bring, or brought before (a short list).
+
+    Silver rows name the file month they came from, so rows that the new copy
+    no longer holds are found although the old copy is gone.
+    """
+    files = sorted(set(relanded))
+    brings = cleaning.silver_rows(trip_src.scan_landed_trips(spark, bronze_root, files), months)
+    brought = spark.read.parquet(silver_path).filter(F.col("file_month").isin(files))
+    touched = brings.select("pickup_month").union(brought.select(F.col("pickup_month").cast("string")))
+    return sorted(r[0] for r in touched.distinct().collect())
 
 
 def replace_month_partition(spark: SparkSession, bronze_root: str, silver_path: str,
                             relanded: list[str], months=DEFAULT_MONTHS) -> DataFrame:
     """Rebuilds only the pickup-month partitions of silver touched by ``relanded``.
 
-    Returns one row per affected partition with its row count afterwards.
+    Returns one row per affected partition with its row count afterwards, 0
+    for one that lost all its rows.
     """
-    affected = affected_pickup_months(spark, bronze_root, relanded, months)
+    affected = affected_pickup_months(spark, bronze_root, silver_path, relanded, months)
+    rows: dict[str, int] = {}
     if affected:
         raw = trip_src.scan_landed_trips(spark, bronze_root)
-        rebuilt = (cleaning.clean_trips(raw.filter(_month_ranges(F.col("tpep_pickup_datetime"), affected)), months)
-                   .transform(cleaning.with_pickup_month))
-        write_layer(rebuilt, silver_path, partition_by=("pickup_month",), dynamic=True)
-    stored = spark.read.parquet(silver_path)
-    counts = (stored.filter(F.col("pickup_month").isin(affected))
-              .groupBy("pickup_month").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
-    return counts
+        rebuilt = cleaning.silver_rows(raw.filter(_month_ranges(F.col("tpep_pickup_datetime"), affected)), months)
+        rows = replace_partitions(rebuilt, silver_path, "pickup_month", affected)
+    return spark.createDataFrame(sorted(rows.items()), PARTITION_COUNT_SCHEMA)
 
 
 def zone_hourly_for_months(silver: DataFrame, staged_weather: DataFrame, months_in: list[str] | None,
@@ -86,7 +105,7 @@ def upsert_zone_hourly(spark: SparkSession, silver_path: str, staged_weather: Da
     if affected_months:
         silver = spark.read.parquet(silver_path)
         fresh = zone_hourly_for_months(silver, staged_weather, sorted(affected_months), months)
-        write_layer(fresh, store_path, partition_by=("ts_month",), dynamic=True)
+        replace_partitions(fresh, store_path, "ts_month", sorted(affected_months))
     return read_zone_hourly_store(spark, store_path)
 
 

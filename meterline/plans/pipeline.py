@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.config import CLUSTER_FEATURES, DEFAULT_MONTHS
-from meterline.functions.timefuncs import month_span
 from meterline.operators import cleaning, marts, quality, scores, segments
 from meterline.sources import trips as trip_src
 from meterline.sources import weather as weather_src
@@ -83,7 +82,7 @@ def write_silver_trips(spark: SparkSession, raw: DataFrame, path: str,
     """
     from pyspark.sql import Observation
     obs = Observation("silver_trips")
-    clean = cleaning.with_pickup_month(cleaning.clean_trips(raw, months))
+    clean = cleaning.silver_rows(raw, months)
     observed = clean.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_layer(observed, path, partition_by=("pickup_month",))
     rows = int(obs.get["rows"])
@@ -95,25 +94,11 @@ def read_silver_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*cleaning.SILVER_TRIP_COLUMNS)
 
 
-def weather_covers(spark: SparkSession, path: str, months) -> bool:
-    """True when stored silver weather spans the first to the last day of the months."""
-    if not is_committed(spark, path):
-        return False
-    first, last = month_span(months)
-    row = spark.read.parquet(path).agg(F.min(F.to_date("timestamp")).alias("lo"),
-                                       F.max(F.to_date("timestamp")).alias("hi")).first()
-    return (row["lo"] is not None and str(row["lo"]) <= first and str(row["hi"]) >= last)
-
-
 def write_silver_weather(spark: SparkSession, responses: DataFrame, path: str, quarantine: str,
-                         months=DEFAULT_MONTHS, refresh: bool = False) -> int:
-    """Quarantines unusable fetches and writes silver weather, unless stored weather covers the span."""
-    rejected = weather_src.rejected_fetches(responses)
-    write_layer(rejected, quarantine)
-    if not refresh and weather_covers(spark, path, months):
-        log.info("silver weather already covers %s..%s; kept", *month_span(months))
-    else:
-        write_layer(weather_src.clean_weather(responses, months), path)
+                         months=DEFAULT_MONTHS) -> int:
+    """Quarantines unusable fetches and replaces silver weather; returns its rows."""
+    write_layer(weather_src.rejected_fetches(responses), quarantine)
+    write_layer(weather_src.clean_weather(responses, months), path)
     return spark.read.parquet(path).count()
 
 

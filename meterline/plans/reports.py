@@ -23,6 +23,7 @@ from meterline.sources import trips as trip_src
 from meterline.sources import weather as weather_src
 from meterline.sources import zones as zone_src
 from meterline.sources.fs import is_committed
+from meterline.sources.layers import write_layer
 from meterline.streaming import jobs as streams
 
 # Months re-landed by the incremental maintenance reports.
@@ -64,6 +65,13 @@ def weather_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_src.weather_fetch_report(_tables(spark, data_dir).weather_responses, DEFAULT_MONTHS)
 
 
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removed trips with the rules they break, kept in a folder of their own for review."""
+    path = new_work_dir(spark, "rejected-trips")
+    write_layer(cleaning.rejected_trips(_tables(spark, data_dir).raw_trips, DEFAULT_MONTHS), path)
+    return spark.read.parquet(path)
+
+
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     path = new_work_dir(spark, "zones")
@@ -412,3 +420,15 @@ def zone_weather_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corridor_hourly_profile(spark: SparkSession, data_dir: str, min_trips: int = 200) -> DataFrame:
     return demand.corridor_hourly_profile(_tables(spark, data_dir).staged_trips, min_trips)
+
+
+def zone_fare_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.zone_fare_mix(_tables(spark, data_dir).silver_trips)
+
+
+def corridor_travel_times(spark: SparkSession, data_dir: str, min_trips: int = 50) -> DataFrame:
+    return demand.corridor_travel_times(_tables(spark, data_dir).staged_trips, min_trips)
+
+
+def zone_vehicle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.zone_vehicle_balance(_tables(spark, data_dir).silver_trips)

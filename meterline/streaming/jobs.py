@@ -40,7 +40,7 @@ def run_to_completion(query: StreamingQuery) -> StreamingQuery:
 def streaming_clean_trips(stream: DataFrame, silver_path: str, checkpoint: str,
                           months=DEFAULT_MONTHS, available_now: bool = True) -> StreamingQuery:
     """Appends cleaned rows to silver trips partitioned by pickup month."""
-    clean = cleaning.with_pickup_month(cleaning.clean_trips(stream, months))
+    clean = cleaning.silver_rows(stream, months)
     writer = (clean.writeStream.format("parquet").option("path", silver_path)
               .option("checkpointLocation", checkpoint).option("compression", "zstd")
               .partitionBy("pickup_month").outputMode("append"))

@@ -9,6 +9,7 @@ from meterline.operators import cleaning, marts, quality
 from meterline.plans import incremental, pipeline
 from meterline.sources import trips as trip_src
 from meterline.sources.layers import scan_optional
+from meterline.sources.weather import clean_weather
 from tests.conftest import sf_dir
 
 SMALL = sf_dir("sf0.001")
@@ -90,7 +91,6 @@ def test_upsert_zone_hourly_equals_full_rebuild(spark, work_dir):
     lay = pipeline.Layout(work_dir)
     raw = _raw(spark)
     responses = spark.read.parquet(f"{SMALL}/weather_responses.parquet")
-    from meterline.sources.weather import clean_weather
     weather = marts.stage_weather(clean_weather(responses))
     trip_src.land_months(spark, raw, lay.bronze_trips, DEFAULT_MONTHS)
     pipeline.write_silver_trips(spark, trip_src.scan_landed_trips(spark, lay.bronze_trips), lay.silver_trips)
@@ -107,6 +107,39 @@ def test_upsert_zone_hourly_equals_full_rebuild(spark, work_dir):
     assert _multiset(again) == _multiset(expected)
 
 
+def test_relanded_file_takes_its_late_and_last_rows_with_it(spark, work_dir):
+    lay = pipeline.Layout(work_dir)
+    raw = _raw(spark)
+    clean = cleaning.silver_rows(raw)
+    late = clean.filter("file_month != pickup_month").select("file_month", "pickup_month").first()
+    weather = marts.stage_weather(clean_weather(spark.read.parquet(f"{SMALL}/weather_responses.parquet")))
+    trip_src.land_months(spark, raw, lay.bronze_trips, DEFAULT_MONTHS)
+    pipeline.write_silver_trips(spark, trip_src.scan_landed_trips(spark, lay.bronze_trips), lay.silver_trips)
+    incremental.store_zone_hourly(spark, lay.silver_trips, weather, lay.zone_hourly_store)
+    file, month = late["file_month"], F.date_format("tpep_pickup_datetime", "yyyy-MM")
+    without_late = raw.filter((F.col("file_month") != file) | (month == file))
+    # Then every trip of one month goes, whichever file brought it, so that its partition ends empty.
+    emptied = without_late.filter((month != file) & (F.col("file_month") != file))
+    for changed, files in ((without_late, [file]), (emptied, list(DEFAULT_MONTHS))):
+        trip_src.land_months(spark, changed, lay.bronze_trips, files, overwrite=True)
+        parts = {r["pickup_month"]: r["rows"] for r in incremental.replace_month_partition(
+            spark, lay.bronze_trips, lay.silver_trips, files).collect()}
+        assert late["pickup_month"] in parts
+        expected = cleaning.clean_trips(changed)
+        assert _multiset(pipeline.read_silver_trips(spark, lay.silver_trips)) == _multiset(expected)
+        hours = incremental.upsert_zone_hourly(spark, lay.silver_trips, weather, lay.zone_hourly_store, list(parts))
+        keys = ["zone_id", "ts_hour", "trips"]
+        assert _multiset(hours.select(keys)) == _multiset(marts.zone_hourly(marts.stage_trips(expected), weather).select(keys))
+    assert parts[file] == 0
+
+
+def test_weather_follows_the_months_of_the_last_run(spark, work_dir):
+    responses = spark.read.parquet(f"{SMALL}/weather_responses.parquet")
+    for months in (DEFAULT_MONTHS, ["2025-01"]):
+        rows = pipeline.write_silver_weather(spark, responses, f"{work_dir}/weather", f"{work_dir}/bad", months)
+        assert rows == clean_weather(responses, months).count()
+
+
 def test_stored_segments_empty_until_written(spark, work_dir):
     empty = pipeline.stored_segments(spark, f"{work_dir}/segments")
     assert empty.count() == 0

@@ -106,3 +106,11 @@ def test_sampled_silhouette_equals_exact_when_sample_covers_all(spark):
     assert part["sample_size"] == 30
     again = approx.sampled_silhouette(pts.repartition(5), lab, 3, sample_size=30, seed=7).first()
     assert again["silhouette"] == pytest.approx(part["silhouette"])
+
+
+def test_silhouette_does_not_depend_on_the_blocks(spark):
+    pts = spark.range(200).select(F.col("id").cast("int").alias("zone_id"),
+                                  F.array((F.col("id") % 7).cast("double"), (F.col("id") % 11).cast("double")).alias("features"))
+    lab = pts.select(F.lit("m").alias("model"), "zone_id", (F.col("zone_id") % 3).cast("int").alias("cluster"))
+    whole, parts = (scores.silhouette(pts, lab, block_points=n).first() for n in (1_000, 30))
+    assert whole["n_zones"] == parts["n_zones"] == 200 and parts["silhouette"] == pytest.approx(whole["silhouette"])
