@@ -1,15 +1,21 @@
 """Interleaving of sources to target weights by proportionate-fair scheduling.
 
-Every source is cut into blocks of equal size. With weight w, its block b may not run before slot
-b / w and must run by slot (b + 1) / w. Running, in each slot, the released block with the earliest
-deadline keeps every source within one block of its exact share at any point of the mixture.
+Every source is cut into blocks of equal size. If the sources ran side by side, each at its weight's
+share of the speed, block b of a source would begin and end at exact times, which also hold when other
+sources run out and the rest go faster. A block may not run before the slot in which it would begin
+and must run by the slot in which it would end. Running, in each slot, the released block with the
+earliest deadline keeps every source within one block of its exact share at any point of the mixture.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import chain, islice
+from math import lcm
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,59 +23,50 @@ from meterline.llm.common import read_table, stored, with_running_start
 from meterline.operators.sizing import bounded_broadcast
 
 
-def whole_shares(weights: Mapping, slots: int) -> dict:
-    """Weights as whole numbers of ``slots``, by largest remainder, with at least one slot each."""
-    total = sum(weights.values())
-    exact = {s: w * (slots - len(weights)) / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for source in by_rest[:slots - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
-
-def fair_cycle(shares: dict) -> dict:
-    """Slots of each source's blocks in one cycle of ``sum(shares)`` slots, earliest deadline first."""
-    slots = sum(shares.values())
-    waiting = [(0, i, source, 0) for i, source in enumerate(shares)]  # release, tie-break, source, block
-    heapq.heapify(waiting)
-    ready, places = [], {source: [] for source in shares}
-    for slot in range(slots):
+def fair_order(blocks: Mapping, weights: Mapping) -> Iterator[tuple]:
+    """The source and block of each slot, earliest deadline first; all weights must be above zero.
+
+    Times are whole numbers or exact fractions, so no error adds up, however many slots there are.
+    """
+    exact = {s: Fraction(weights[s]) for s, n in blocks.items() if n}
+    unit = lcm(*(w.denominator for w in exact.values()))
+    # In the order in which the sources run out.
+    sources = sorted(exact, key=lambda s: blocks[s] / exact[s])
+    sizes, shares = [blocks[s] for s in sources], [int(exact[s] * unit) for s in sources]
+    gone, running = [0], [sum(shares)]
+    for size, share in zip(sizes, shares):
+        gone.append(gone[-1] + size)
+        running.append(running[-1] - share)
+    phase = [0] * len(sources)
+
+    def end(i: int, block: int) -> tuple[int, int]:
+        """When ``block`` of source ``i`` would end, rounded down and up."""
+        while (block + 1) * shares[phase[i]] > sizes[phase[i]] * shares[i]:
+            phase[i] += 1
+        whole, rest = divmod((block + 1) * running[phase[i]], shares[i])
+        before = gone[phase[i]] + whole
+        return before, before + (rest > 0)
+
+    waiting, ready = [(0, i, 0) for i in range(len(sources))], []  # release or deadline, source, block
+    for slot in range(sum(sizes)):
         while waiting and waiting[0][0] <= slot:
-            _, i, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * slots // shares[source]), i, source, block))
-        _, i, source, block = heapq.heappop(ready)
-        places[source].append(slot)
-        if block + 1 < shares[source]:
-            heapq.heappush(waiting, ((block + 1) * slots // shares[source], i, source, block + 1))
-    return places
+            _, i, block = heapq.heappop(waiting)
+            following, deadline = end(i, block)
+            heapq.heappush(ready, (deadline, i, block, following))
+        _, i, block, following = heapq.heappop(ready)
+        yield sources[i], block
+        if block + 1 < sizes[i]:
+            heapq.heappush(waiting, (following, i, block + 1))
 
 
-def mixing_plan(blocks: dict, weights: Mapping, slots: int) -> list[tuple]:
-    """Runs of blocks that follow one cycle: (source, first block, last block, first slot, slots, places).
+def mixing_plan(blocks: Mapping, weights: Mapping) -> Iterator[tuple]:
+    """The source and block of each slot; sources without weight come after all others, in equal shares."""
+    weightless = {s: n for s, n in blocks.items() if not weights[s]}
+    return chain(fair_order({s: n for s, n in blocks.items() if weights[s]}, weights),
+                 fair_order(weightless, dict.fromkeys(weightless, 1)))
 
-    When a source has run out, the others go on with their weights among themselves.
-    """
-    done, start, plan = dict.fromkeys(blocks, 0), 0, []
-    active = {s: weights[s] for s, n in blocks.items() if n}
-    while active:
-        places = fair_cycle(whole_shares(active, max(slots, 2 * len(active))))
-        cycle = sum(map(len, places.values()))
-        last = {s: (blocks[s] - done[s] - 1) // len(p) * cycle + p[(blocks[s] - done[s] - 1) % len(p)]
-                for s, p in places.items()}
-        length = min(last.values()) + 1
-        for source, at in places.items():
-            used = length // cycle * len(at) + sum(slot < length % cycle for slot in at)
-            if used:
-                plan.append((source, done[source], done[source] + used - 1, start, cycle, at))
-            done[source] += used
-        start += length
-        active = {s: w for s, w in active.items() if done[s] < blocks[s]}
-    return plan
-
-
-def mix_sources(docs: DataFrame, weights: Mapping | None = None, block_chars: int = 100_000,
-                slots: int = 1000) -> DataFrame:
+
+def mix_sources(docs: DataFrame, weights: Mapping | None = None, block_chars: int = 100_000) -> DataFrame:
     """Give every row of ``docs`` its block and slot in a mixture of its sources.
 
     ``weights`` maps each source to its target share of characters; sources that it leaves out, and all
@@ -89,17 +86,21 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, block_chars: in
     roots = {r["source"]: max(r["chars"], 1) ** 0.5 for r in totals if targets[r["source"]] is None}
     free = max(1 - given, 0.0) or 1.0
     targets |= {s: free * root / sum(roots.values()) for s, root in roots.items()}
-    plan = mixing_plan({r["source"]: r["last"] + 1 for r in totals}, targets, slots)
-    schedule = docs.sparkSession.createDataFrame(
-        [(s, float(targets[s]), *rest) for s, *rest in plan],
-        "_source string, weight double, _first long, _last long, _slot long, _cycle long, _places array<int>")
-    turn = F.col("block") - F.col("_first")
-    per = F.size("_places")
-    return (begun.join(F.broadcast(schedule), F.col("source").eqNullSafe(F.col("_source"))
-                       & F.col("block").between(F.col("_first"), F.col("_last")))
-            .select("doc_id", "source", "n_chars", "weight", "block",
-                    (F.col("_slot") + F.floor(turn / per) * F.col("_cycle")
-                     + F.get("_places", (turn % per).cast("int"))).alias("slot"), "row_key"))
+    blocks = {r["source"]: r["last"] + 1 for r in totals}
+
+    def turns(_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plan, slot = mixing_plan(blocks, targets), 0
+        while part := list(islice(plan, 100_000)):
+            yield pd.DataFrame([(source, block, float(targets[source]), slot + i) for i, (source, block) in enumerate(part)],
+                               columns=["_source", "_block", "weight", "slot"])
+            slot += len(part)
+
+    # Turns depend on all turns before, so one task deals them out; it handles one row per block, not per document.
+    schedule = stored(docs.sparkSession.range(1, numPartitions=1).mapInPandas(
+        turns, "_source string, _block long, weight double, slot long"), "mixing-plan")
+    return (begun.join(bounded_broadcast(schedule, sum(blocks.values())),
+                       F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+            .select("doc_id", "source", "n_chars", "weight", "block", "slot", "row_key"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
