@@ -30,12 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Order the documents so that every stretch holds the sources near their target weights."""
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, slot_as="mixture_slot")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, packing.default_vocabulary())
+    """Pack the documents into sequences of 2048 tokens that follow the mixture."""
+    return packing.pack_in_order(docs, packing.default_vocabulary(), "mixture_slot")
 
 
 STAGES = [

@@ -108,14 +108,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents")).drop("row_key")
 
 
-def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
+def in_mixed_order(docs: DataFrame, slot_as: str | None = None, **settings) -> DataFrame:
     """``docs`` with all rows and columns unchanged, sorted by their slot in the mixture.
 
-    ``settings`` go to ``mix_sources``.
+    The slot is added as column ``slot_as`` if given; stored tables lose the order of their rows, but not
+    this column. ``settings`` go to ``mix_sources``.
     """
     placed = mix_sources(docs, **settings)
     place = stored(placed.groupBy("doc_id", "row_key").agg(F.min("slot").alias("_slot")), "mixed-order")
     place = place.select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"), "_slot")
     joined = docs.join(bounded_broadcast(place, place.count()), F.col("doc_id").eqNullSafe(F.col("_id"))
                        & (F.xxhash64("text") == F.col("_key")))
-    return joined.repartitionByRange("_slot", "_id").sortWithinPartitions("_slot", "_id").select(docs.columns)
+    return joined.repartitionByRange("_slot", "_id").sortWithinPartitions("_slot", "_id").select(
+        *docs.columns, *([F.col("_slot").alias(slot_as)] if slot_as else []))

@@ -2,7 +2,8 @@
 
 Only the lengths matter for packing, and there are at most as many lengths as a sequence has tokens.
 So the packing is worked out once on the histogram of piece lengths, whatever the number of documents,
-and every piece then finds its place from its rank among the pieces of its length.
+and every piece then finds its place from its rank among the pieces of its length. Where sequences must
+follow the order of the documents, consecutive stretches are packed one by one instead.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.common import read_table, stored, with_running_start
+from meterline.operators.sizing import bounded_broadcast
 
 # How the vocabulary's byte pairs were learned: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -38,26 +41,29 @@ def load_encoding(path: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int, *kept: str) -> DataFrame:
     """Tokenise each whole text, end it with id 0 and cut it into pieces of at most ``capacity`` ids.
 
     Only the first piece of a longer document may be shorter than ``capacity``. A null text is empty.
+    Each piece keeps its document's whole numbers in the columns ``kept``.
     """
+    keys = ["doc_id", *kept]
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+            for *key, text in zip(*(batch[k].tolist() for k in keys), batch["text"]):
                 ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + bytes(4)
                 length = len(ids) // 4
                 cuts = [0, *range(length % capacity or capacity, length + 1, capacity)]
-                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
+                rows += [(*key, i, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
+            yield pd.DataFrame(rows, columns=[*keys, "piece", "start", "length", "ids_crc32"]).astype(
                 {"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select(*(F.col(k).cast("long") for k in keys), "text").mapInPandas(
+        pieces, "".join(f"{k} long, " for k in keys) + "piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
@@ -211,6 +217,41 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Da
         "doc_id", "piece", "start", "length", "ids_crc32", "_at.sequence_id", "_at.offset")
 
 
+def pack_in_order(docs: DataFrame, vocabulary: str, slot: str, capacity: int = 2048, stretch_slots: int = 25) -> DataFrame:
+    """Pack all rows of ``docs`` so that sequences, read by their number, follow the order of column ``slot``.
+
+    Returns the columns of ``pack_documents``. Each stretch of ``stretch_slots`` slots is packed on its own, and
+    its sequences come in the order of their longest pieces. Slots of 100,000 characters give about 500 sequences
+    to a stretch, which is enough to fill nearly all of them; a short last stretch joins the one before.
+    """
+    pieces = stored(tokenised_pieces(docs.withColumn("_slot", F.col(slot)), vocabulary, capacity, "_slot"), "pieces")
+    slots = pieces.agg(F.coalesce(F.max("_slot"), F.lit(0)) + 1).first()[0]
+    last = max(slots // stretch_slots, 1) - 1
+
+    def pack(stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by([(c, "ascending") for c in ("_slot", "doc_id", "ids_crc32", "piece")])
+        lengths = stretch["length"].to_numpy()
+        waiting = {int(size): iter(np.flatnonzero(lengths == size).tolist()) for size in np.unique(lengths)}
+        patterns = complete_bins(Counter(lengths.tolist()), capacity)
+        filled = sorted([next(waiting[size]) for size in sorted(filling, reverse=True)]
+                        for filling, repeat in patterns for _ in range(repeat))
+        sequence, offset = np.empty(len(lengths), dtype=np.int64), np.empty(len(lengths), dtype=np.int64)
+        for number, rows in enumerate(filled):
+            sequence[rows] = number
+            offset[rows] = np.cumsum(lengths[rows]) - lengths[rows]
+        return stretch.drop_columns("_slot").append_column("_number", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    packed = stored(pieces.withColumn("_stretch", F.least(F.floor(F.col("_slot") / stretch_slots), F.lit(last)))
+                    .groupBy("_stretch").applyInArrow(
+        pack, "doc_id long, piece int, start long, length long, ids_crc32 long, _stretch long, _number long, offset long"), "packed")
+    # One row per stretch.
+    before = Window.partitionBy(F.lit(0)).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = packed.groupBy("_stretch").agg((F.max("_number") + 1).alias("_n")).select(
+        "_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    return packed.join(bounded_broadcast(firsts, last + 1), "_stretch").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("_first") + F.col("_number")).alias("sequence_id"), "offset")
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
