@@ -72,14 +72,16 @@ def _token_ids(tokens: list[str], vocabulary: dict[str, int]) -> np.ndarray:
 
 
 def _word_vectors(texts: list[str], dim: int, min_count: int) -> tuple[dict[str, int], np.ndarray]:
-    token_lists = [TOKEN.findall(t) for t in texts]
-    counts = Counter(t for tokens in token_lists for t in tokens)
+    # Tokens are cut twice rather than kept: all of them together take many times the texts' memory.
+    counts: Counter[str] = Counter()
+    for text in texts:
+        counts.update(TOKEN.findall(text))
     kept = sorted(t for t, n in counts.items() if n >= min_count)
     vocabulary = {t: i for i, t in enumerate(kept, start=2)}
     index = np.stack([_index_vector("", dim), _index_vector(" ", dim), *(_index_vector(t, dim) for t in kept)])
     context = np.zeros_like(index)
-    for tokens in token_lists:
-        ids = _token_ids(tokens, vocabulary)
+    for text in texts:
+        ids = _token_ids(TOKEN.findall(text), vocabulary)
         if not len(ids):
             continue
         near = np.zeros((len(ids), dim))
@@ -157,15 +159,25 @@ def fit_quality(texts: list[str | None], labels: list[int], dim: int = 64, hidde
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
                     max_chars: int) -> tuple[list[str], list[int]]:
-    """At most ``max_rows`` labelled texts of each class, of at most ``max_chars`` characters each.
+    """At most ``max_rows`` labelled texts of each class, without those of more than ``max_chars`` characters.
 
-    Rows are taken in hash order of their id, so the sample is the same in every run.
+    Rows are taken in hash order of their id, so the sample is the same in every run. The ids are chosen
+    first, and only the chosen rows' texts are read.
     """
-    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"))
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-            .join(known, F.col("doc_id") == F.col("_id")).withColumn("_h", F.xxhash64("doc_id")))
-    picked = [r for value in (0, 1)
-              for r in rows.where(F.col("_label") == value).orderBy("_h", "text").limit(max_rows).collect()]
+    known = (labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"))
+             .join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_semi").withColumn("_h", F.xxhash64("_id")))
+    sizes = {r["_label"]: r["n"] for r in known.groupBy("_label").agg(F.count("*").alias("n")).collect()}
+    # A hash range a little wider than needed spares the tasks from sending rows beyond the sample.
+    share = F.lit(0.0)
+    for value, n in sizes.items():
+        share = F.when(F.col("_label") == value, min(1.0, 1.2 * max_rows / n)).otherwise(share)
+    near = known.where(F.pmod("_h", F.lit(1_000_003)) < share * 1_000_003)
+    chosen = [r for value in sizes for r in near.where(F.col("_label") == value).orderBy("_h", "_id").limit(max_rows).collect()]
+    if not chosen:
+        return [], []
+    ids = docs.sparkSession.createDataFrame(chosen, near.schema)
+    picked = (docs.select("doc_id", "text").where(F.length("text") <= max_chars)
+              .join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("_h", "_label", "text").collect())
     picked.sort(key=lambda r: (r["_h"], r["text"]))
     return [r["text"] for r in picked], [int(r["_label"]) for r in picked]
 
