@@ -1,32 +1,16 @@
-"""Zone segmentation: feature vectors, model sweeps, selection, profiles and names.
+"""Zone segmentation: feature vectors, model choice, profiles and names.
 
 The feature table has one row per pickup zone, so it is bounded by the zone
-domain (ids 1..265) whatever the trip volume. The candidate fits run on
-MLlib (distributed per iteration) and are submitted from a small thread pool
-so their short jobs overlap; the input is checkpointed once to cut the
-lineage back to the raw trips.
+domain (ids 1..265) whatever the trip volume.
 """
 
 from __future__ import annotations
 
-import logging
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterline.config import CLUSTER_FEATURES, LOG_FEATURES
 
-log = logging.getLogger(__name__)
-
-LABEL_SCHEMA = T.StructType([
-    T.StructField("model", T.StringType(), False),
-    T.StructField("k", T.IntegerType(), False),
-    T.StructField("zone_id", T.IntegerType(), False),
-    T.StructField("cluster", T.IntegerType(), False),
-])
-
 # Feature that names a cluster when it stands out most, and the name it gives.
 FEATURE_ARCHETYPES: tuple[tuple[str, str], ...] = (
     ("total_trips", "High-Volume Urban Core"),
@@ -119,120 +103,7 @@ def standardize(features: DataFrame, cols=CLUSTER_FEATURES, log_cols=LOG_FEATURE
     return base.select("zone_id", F.array(*scaled).alias("features"))
 
 
-def _vectors(points: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import array_to_vector
-    return points.select("zone_id", array_to_vector("features").alias("vec"))
-
-
-# -- model sweeps ------------------------------------------------------------
-
-def _valid_ks(n: int, ks) -> list[int]:
-    return [k for k in ks if k < n]
-
-
-def kmeans_fit(vectors: DataFrame, k: int, seed: int, max_iter: int = 300):
-    from pyspark.ml.clustering import KMeans
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec",
-                   predictionCol="cluster", initMode="k-means||").fit(vectors)
-    return model, model.summary.trainingCost
-
-
-def kmeans_sweep(points: DataFrame, ks=range(3, 11), n_init: int = 10, seed: int = 42,
-                 max_iter: int = 300, parallelism: int = 16) -> DataFrame:
-    """Best-of-``n_init`` k-means labels per k (model 'kmeans_k<k>')."""
-    n = points.count()
-    vectors = _vectors(points).cache()
-    tasks = [(k, seed + r) for k in _valid_ks(n, ks) for r in range(n_init)]
-
-    def run(task):
-        k, s = task
-        model, cost = kmeans_fit(vectors, k, s, max_iter)
-        return k, s, cost, model
-
-    fits: dict[int, list[tuple[float, int, object]]] = {}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for k, s, cost, model in pool.map(run, tasks):
-            fits.setdefault(k, []).append((cost, s, model))
-
-    def covering(k: int):
-        # Lowest-cost restart whose labels use every cluster 0..k-1; MLlib can leave a centre empty.
-        ranked = sorted(fits[k], key=lambda f: (f[0], f[1]))
-        for cost, s, model in ranked:
-            used = model.transform(vectors).select(F.count_distinct("cluster")).first()[0]
-            if used == k:
-                return model
-        return ranked[0][2]
-
-    frames = [covering(k).transform(vectors).select(
-        F.lit(f"kmeans_k{k}").alias("model"), F.lit(k).alias("k"), "zone_id",
-        F.col("cluster").cast("int").alias("cluster")) for k in sorted(fits)]
-    labels = _union(points.sparkSession, frames).checkpoint()
-    vectors.unpersist()
-    return labels
-
-
-def gmm_fit(vectors: DataFrame, k: int, seed: int, tol: float = 1e-3, max_iter: int = 100):
-    from pyspark.ml.clustering import GaussianMixture
-    model = GaussianMixture(k=k, seed=seed, tol=tol, maxIter=max_iter, featuresCol="vec",
-                            predictionCol="cluster", probabilityCol="_prob").fit(vectors)
-    return model, model.summary.logLikelihood
-
-
-def moved_copies(points: DataFrame, copies: int = 4, distance: float = 0.05) -> DataFrame:
-    """Each point several times, every coordinate moved by a fixed pseudo-random step up to ``distance``."""
-    step = lambda i: (F.pmod(F.xxhash64("zone_id", "_copy", i), F.lit(2001)) / 1000 - 1) * distance
-    return (points.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-            .withColumn("features", F.transform("features", lambda x, i: x + step(i))).drop("_copy"))
-
-
-def gmm_sweep(points: DataFrame, ks=range(3, 11), seed: int = 42, n_init: int = 1,
-              tol: float = 1e-3, parallelism: int = 16) -> DataFrame:
-    """Full-covariance Gaussian mixture hard labels per k (model 'gmm_k<k>').
-
-    With ``n_init`` > 1 the fit of highest log-likelihood is kept. A fit that
-    fails on a degenerate covariance is repeated on several slightly moved copies
-    of each point, which keeps every covariance from collapsing. If that fails too,
-    its error ends the sweep: every valid k has labels.
-    """
-    n = points.count()
-    vectors = _vectors(points).cache()
-    moved = _vectors(moved_copies(points))
-    tasks = [(k, seed + r) for k in _valid_ks(n, ks) for r in range(n_init)]
-
-    def run(task):
-        k, s = task
-        try:
-            model, ll = gmm_fit(vectors, k, s, tol)
-            if ll == ll:  # NaN log-likelihood marks a collapsed fit
-                return k, s, ll, model
-        except Exception as exc:  # MLlib raises on singular covariances; any other cause recurs below
-            log.warning("mixture k=%d seed=%d failed: %s", k, s, exc)
-        model, ll = gmm_fit(moved, k, s, tol)
-        if ll != ll:
-            raise ValueError(f"the mixture of {k} components collapsed")
-        return k, s, ll, model
-
-    best: dict[int, tuple[float, int, object]] = {}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for k, s, ll, model in pool.map(run, tasks):
-            if k not in best or (-ll, s) < (-best[k][0], best[k][1]):
-                best[k] = (ll, s, model)
-    frames = [best[k][2].transform(vectors).select(
-        F.lit(f"gmm_k{k}").alias("model"), F.lit(k).alias("k"), "zone_id",
-        F.col("cluster").cast("int").alias("cluster")) for k in sorted(best)]
-    labels = _union(points.sparkSession, frames).checkpoint()
-    vectors.unpersist()
-    return labels
-
-
-def _union(spark: SparkSession, frames: list[DataFrame]) -> DataFrame:
-    if not frames:
-        return spark.createDataFrame([], LABEL_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
+# -- model choice ------------------------------------------------------------
 
 def select_model(scores: DataFrame) -> DataFrame:
     """Marks the winner: highest silhouette, ties to k-means, then the smaller k.

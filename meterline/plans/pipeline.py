@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.config import CLUSTER_FEATURES, DEFAULT_MONTHS
-from meterline.operators import cleaning, marts, quality, scores, segments
+from meterline.operators import cleaning, marts, quality, scores, segments, sweeps
 from meterline.sources import trips as trip_src
 from meterline.sources import weather as weather_src
 from meterline.sources import zones as zone_src
@@ -157,8 +157,7 @@ class Segmentation:
 
 
 def segment_zones(spark: SparkSession, features: DataFrame, cols=CLUSTER_FEATURES,
-                  ks=range(3, 11), n_init: int = 10, seed: int = 42, gmm_n_init: int = 1,
-                  parallelism: int = 16) -> Segmentation:
+                  ks=range(3, 11), n_init: int = 10, seed: int = 42, gmm_n_init: int = 1) -> Segmentation:
     """Clusters complete zone vectors: 16 candidates, best silhouette, named profiles.
 
     Fails with a clear error when no zone has all features.
@@ -172,8 +171,8 @@ def segment_zones(spark: SparkSession, features: DataFrame, cols=CLUSTER_FEATURE
     # The two families are independent: their fits overlap on the cluster.
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=2) as pool:
-        km = pool.submit(segments.kmeans_sweep, points, ks, n_init, seed, parallelism=parallelism)
-        gm = pool.submit(segments.gmm_sweep, points, ks, seed, gmm_n_init, parallelism=parallelism)
+        km = pool.submit(sweeps.kmeans_sweep, points, ks, n_init, seed)
+        gm = pool.submit(sweeps.gmm_sweep, points, ks, seed, gmm_n_init)
         kmeans, gmm = km.result(), gm.result()
     labels = kmeans.unionByName(gmm).checkpoint()
     if labels.isEmpty():

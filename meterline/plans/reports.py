@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.config import DEFAULT_MONTHS
-from meterline.operators import approx, cleaning, demand, marts, quality, segments, zonemap
+from meterline.operators import approx, cleaning, demand, marts, quality, segments, sweeps, zonemap
 from meterline.plans import incremental, pipeline
 from meterline.plans.tables import TripTables
 from meterline.session import ensure_checkpoint_dir, new_work_dir
@@ -246,11 +246,11 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.kmeans_sweep(_points(spark, data_dir))
+    return sweeps.kmeans_sweep(_points(spark, data_dir))
 
 
 def gmm_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.gmm_sweep(_points(spark, data_dir))
+    return sweeps.gmm_sweep(_points(spark, data_dir))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
