@@ -68,3 +68,9 @@ def hours_in_span(months: list[str] | tuple[str, ...]) -> int:
     first, last = month_span(months)
     days = (_dt.date.fromisoformat(last) - _dt.date.fromisoformat(first)).days + 1
     return days * 24 + days // 30 + 2
+
+
+def months_until(last: str, first: str) -> tuple[str, ...]:
+    """All months 'YYYY-MM' from ``first`` to ``last``; only ``last`` if it comes before."""
+    number = lambda month: int(month[:4]) * 12 + int(month[5:]) - 1
+    return tuple(f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(number(first), number(last) + 1)) or (last,)

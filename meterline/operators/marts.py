@@ -77,30 +77,70 @@ def _calendar_of_hour(ts: str = "ts_hour") -> list:
 # which keeps one count per group instead of one per mean in the shuffled partial rows.
 NON_NULL_MEASURES = ("trip_distance", "trip_duration_min", "avg_speed_mph", "fare_amount", "total_amount")
 
+TRIP_SUM_KEYS = ("zone_id", "ts_hour", "destination_zone_id")
+TRIP_SUMS = ("trips", "_sum_passengers", *(f"_sum_{c}" for c in NON_NULL_MEASURES),
+             "_sum_tip", "_count_tip", "_sum_tip_ratio", "_count_tip_ratio")
+
 
 def _mean_of_non_null(col: str, count: str = "trips"):
     return F.col(f"_sum_{col}") / F.col(count)
 
 
-def zone_hourly_trips(staged_trips: DataFrame) -> DataFrame:
-    """Trip measures per (pickup zone, pickup hour), before weather is attached."""
+def _trip_aggregates() -> list:
+    """Additive sums behind every trip measure, so that groups of trips can be merged later."""
     tip, fare = F.col("tip_amount"), F.col("fare_amount")
     tip_ratio = F.when((tip != 0) & (fare != 0), tip / fare)
-    sums = (staged_trips
-            .groupBy(F.col("pu_location_id").alias("zone_id"), F.col("pickup_hour_ts").alias("ts_hour"))
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 F.sum("passenger_count").cast("bigint").alias("passengers"),
-                 *[F.sum(c).alias(f"_sum_{c}") for c in NON_NULL_MEASURES],
-                 F.avg("tip_amount").alias("avg_tip"),
-                 F.avg(tip_ratio).alias("avg_tip_ratio")))
-    return sums.select("zone_id", "ts_hour", "trips", "passengers",
+    return [F.count(F.lit(1)).alias("trips"), F.sum("passenger_count").alias("_sum_passengers"),
+            *[F.sum(c).alias(f"_sum_{c}") for c in NON_NULL_MEASURES],
+            F.sum(tip).alias("_sum_tip"), F.count(tip).alias("_count_tip"),
+            F.sum(tip_ratio).alias("_sum_tip_ratio"), F.count(tip_ratio).alias("_count_tip_ratio")]
+
+
+def trip_sums(staged_trips: DataFrame) -> DataFrame:
+    """Sums per (pickup zone, hour) and per (pickup zone, dropoff zone), from one scan of the trips.
+
+    The key that a row is not grouped by is NULL. All four marts follow from this table, and
+    those of further trips can be added to it with ``add_trip_sums``.
+    """
+    keyed = (staged_trips.withColumnRenamed("pu_location_id", "zone_id").withColumnRenamed("pickup_hour_ts", "ts_hour")
+             .withColumnRenamed("do_location_id", "destination_zone_id"))
+    return (keyed.groupingSets([["zone_id", "ts_hour"], ["zone_id", "destination_zone_id"]], *TRIP_SUM_KEYS)
+            .agg(*_trip_aggregates()).select(*TRIP_SUM_KEYS, *TRIP_SUMS))
+
+
+def add_trip_sums(one: DataFrame, two: DataFrame) -> DataFrame:
+    """The ``trip_sums`` of both inputs' trips together."""
+    return (one.unionByName(two).groupBy(*TRIP_SUM_KEYS)
+            .agg(*[F.sum(c).alias(c) for c in TRIP_SUMS]))
+
+
+def zone_hours_from_sums(sums: DataFrame) -> DataFrame:
+    """Trip measures per pickup zone and hour out of ``trip_sums``."""
+    return _zone_hour_means(sums.filter(F.col("ts_hour").isNotNull()))
+
+
+def pairs_from_sums(sums: DataFrame) -> DataFrame:
+    """Count and means of every ordered zone pair out of ``trip_sums``."""
+    return _pair_means(sums.filter(F.col("destination_zone_id").isNotNull())
+                       .withColumnRenamed("zone_id", "origin_zone_id"))
+
+
+def zone_hourly_trips(staged_trips: DataFrame) -> DataFrame:
+    """Trip measures per (pickup zone, pickup hour), before weather is attached."""
+    return _zone_hour_means(staged_trips
+                            .groupBy(F.col("pu_location_id").alias("zone_id"), F.col("pickup_hour_ts").alias("ts_hour"))
+                            .agg(*_trip_aggregates()))
+
+
+def _zone_hour_means(sums: DataFrame) -> DataFrame:
+    return sums.select("zone_id", "ts_hour", "trips", F.col("_sum_passengers").cast("bigint").alias("passengers"),
                        _mean_of_non_null("trip_distance").alias("avg_distance"),
                        _mean_of_non_null("trip_duration_min").alias("avg_duration_min"),
                        _mean_of_non_null("avg_speed_mph").alias("avg_speed_mph"),
                        _mean_of_non_null("fare_amount").alias("avg_fare"),
-                       "avg_tip",
+                       F.try_divide("_sum_tip", "_count_tip").alias("avg_tip"),
                        _mean_of_non_null("total_amount").alias("avg_total"),
-                       "avg_tip_ratio")
+                       F.try_divide("_sum_tip_ratio", "_count_tip_ratio").alias("avg_tip_ratio"))
 
 
 def attach_hour_weather(zone_hours: DataFrame, staged_weather: DataFrame,
@@ -157,6 +197,10 @@ def od_pairs(staged_trips: DataFrame) -> DataFrame:
                      F.col("do_location_id").alias("destination_zone_id"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("trips"),
                  *[F.sum(c).alias(f"_sum_{c}") for c in ("trip_distance", "trip_duration_min", "total_amount")]))
+    return _pair_means(sums)
+
+
+def _pair_means(sums: DataFrame) -> DataFrame:
     return sums.select("origin_zone_id", "destination_zone_id", "trips",
                        _mean_of_non_null("trip_distance").alias("avg_distance"),
                        _mean_of_non_null("trip_duration_min").alias("avg_duration_min"),
@@ -207,6 +251,11 @@ def dim_zone(staged_trips: DataFrame) -> DataFrame:
             .distinct())
 
 
+def zones_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``dim_zone`` from the zone pairs with trips."""
+    return pairs.select(F.explode(F.array("origin_zone_id", "destination_zone_id")).alias("zone_id")).distinct()
+
+
 def weather_coverage(zone_hourly_df: DataFrame) -> DataFrame:
     """Per pickup month: trips and zone-hours, and how many of each had no weather hour.
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from meterline.config import CLUSTER_FEATURES, DEFAULT_MONTHS
 from meterline.operators import cleaning, marts, quality, scores, segments, sweeps
+from meterline.plans.releases import SUMS
 from meterline.sources import trips as trip_src
 from meterline.sources import weather as weather_src
 from meterline.sources import zones as zone_src
@@ -112,26 +113,26 @@ def build_demand_marts(spark: SparkSession, silver_trips: DataFrame, silver_weat
                        mart_root: str, months=DEFAULT_MONTHS, min_flow_trips: int = 50) -> DataFrame:
     """Publishes staging views and rebuilds the intermediate and mart tables; returns row counts.
 
-    The zone-hour table is written once and read back for both marts built
-    on it, so the trip scan happens for it, the trip join, the flows and the
-    zone dimension only.
+    The trips are read twice: for the table of single trips with weather, and for the sums that
+    all other tables come from.
     """
     staged = publish_view(marts.stage_trips(silver_trips), "stg_yellow_trips")
     weather = publish_view(marts.stage_weather(silver_weather), "stg_weather_hourly")
+    with_weather = publish_table(spark, marts.trips_with_weather(staged, weather, months), mart_root, "int_trips_with_weather")
+    sums = publish_table(spark, marts.trip_sums(staged), mart_root, SUMS)
+    zone_hours = publish_table(spark, marts.attach_hour_weather(marts.zone_hours_from_sums(sums), weather, months),
+                               mart_root, "int_zone_hourly")
+    pairs = marts.pairs_from_sums(sums)
     tables = {
-        "stg_yellow_trips": staged,
-        "stg_weather_hourly": weather,
-        "int_trips_with_weather": publish_table(
-            spark, marts.trips_with_weather(staged, weather, months), mart_root, "int_trips_with_weather"),
+        "stg_weather_hourly": weather, "int_trips_with_weather": with_weather, "int_zone_hourly": zone_hours,
+        "dim_zone": publish_table(spark, marts.zones_of_pairs(pairs), mart_root, "dim_zone"),
+        "fct_zone_features": publish_table(spark, marts.zone_features(zone_hours), mart_root, "fct_zone_features"),
+        "fct_hourly_demand": publish_table(spark, marts.hourly_demand(zone_hours), mart_root, "fct_hourly_demand"),
+        "fct_flow_od": publish_table(spark, pairs.filter(F.col("trips") >= min_flow_trips), mart_root, "fct_flow_od"),
     }
-    zh = publish_table(spark, marts.zone_hourly(staged, weather, months), mart_root, "int_zone_hourly")
-    tables["int_zone_hourly"] = zh
-    tables["dim_zone"] = publish_table(spark, marts.dim_zone(staged), mart_root, "dim_zone")
-    tables["fct_zone_features"] = publish_table(spark, marts.zone_features(zh), mart_root, "fct_zone_features")
-    tables["fct_hourly_demand"] = publish_table(spark, marts.hourly_demand(zh), mart_root, "fct_hourly_demand")
-    tables["fct_flow_od"] = publish_table(spark, marts.od_flows(staged, min_flow_trips), mart_root, "fct_flow_od")
-    counts = [(name, int(tables[name].count())) for name in MART_ORDER]
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    rows = {name: int(table.count()) for name, table in tables.items()}
+    rows["stg_yellow_trips"] = int(pairs.agg(F.coalesce(F.sum("trips"), F.lit(0))).first()[0])
+    return spark.createDataFrame([(name, rows[name]) for name in MART_ORDER], COUNT_SCHEMA)
 
 
 def mart_tables(spark: SparkSession) -> dict[str, DataFrame]:

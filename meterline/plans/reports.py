@@ -13,10 +13,12 @@ import contextlib
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.config import DEFAULT_MONTHS
+from meterline.functions.timefuncs import months_until
 from meterline.operators import approx, cleaning, demand, marts, quality, segments, sweeps, zonemap
-from meterline.plans import incremental, pipeline
+from meterline.plans import incremental, pipeline, releases
 from meterline.plans.tables import TripTables
 from meterline.session import ensure_checkpoint_dir, new_work_dir
 from meterline.sources import trips as trip_src
@@ -131,6 +133,21 @@ def build_demand_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.build_demand_marts(spark, t.silver_trips, t.silver_weather, root, DEFAULT_MONTHS)
 
 
+def release_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four marts as one release, then count what another session reads by name."""
+    t, root = _tables(spark, data_dir), new_work_dir(spark, "releases")
+    releases.release_marts(spark, t.raw_trips, t.weather_responses, root)
+    return releases.released_marts(spark, root)
+
+
+def add_month_to_marts(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTHS[-1]) -> DataFrame:
+    """Release the marts of all files before ``month``, then add that file; returns what changed in each mart."""
+    t, root = _tables(spark, data_dir), new_work_dir(spark, "releases")
+    earlier = months_until(month, DEFAULT_MONTHS[0])[:-1] or DEFAULT_MONTHS[:1]
+    releases.release_marts(spark, t.raw_trips.filter(F.col("file_month") < month), t.weather_responses, root, earlier)
+    return releases.add_month(spark, t.raw_trips, t.weather_responses, root, month)
+
+
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     build_demand_marts(spark, data_dir)
     report = quality.quality_checks(pipeline.mart_tables(spark))

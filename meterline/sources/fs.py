@@ -28,3 +28,9 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; fails if it exists."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.create(jpath, False).close()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,12 +21,24 @@ def write_layer(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
-    """Writes ``df`` as a table under ``root`` and makes it readable by ``name``."""
-    path = f"{root.rstrip('/')}/{name}"
+    """Writes ``df`` to a new folder below ``root`` and makes it the catalog table ``name``.
+
+    The table changes over only after the write: a stopped rebuild leaves the earlier rows readable, and
+    earlier folders are left for readers that still use them. The table outlives the session wherever the catalog
+    does, as with a metastore. Another session that already read it sees the new rows after ``REFRESH TABLE``.
+    """
+    path = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
     write_layer(df, path)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    location = path.replace("'", "\\'")
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name) and spark.table(name).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    return spark.table(name)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
