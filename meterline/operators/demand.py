@@ -2,9 +2,7 @@
 
 The inputs here are marts keyed by hour, zone-hour or day. Their sizes are
 bounded by the span (hours, days) or the zone domain, not by the trip
-count. Even so, the series operators avoid single-partition windows where
-it is easy: the centred trend expands each day to the days it feeds and
-aggregates by key.
+count, so a window over a whole daily or hourly series is small.
 """
 
 from __future__ import annotations
@@ -13,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.config import DEFAULT_MONTHS
 from meterline.functions.categories import temperature_band, temperature_band_order
 from meterline.functions.numeric import safe_ratio
-from meterline.functions.timefuncs import hour_start
+from meterline.functions.timefuncs import hour_start, hours_in_span
 from meterline.operators.sizing import bounded_broadcast
 from meterline.sources.zones import zone_lookup
 
@@ -73,27 +72,30 @@ def peak_hour(by_hour: DataFrame) -> DataFrame:
                      .otherwise(F.col("hi") / F.col("lo")).alias("peak_to_low_ratio")))
 
 
+def _without_gaps(series: DataFrame, time: str, step: str) -> DataFrame:
+    """Add the missing times between the rows of ``series`` (one row per ``time``), with NULL in other columns.
+
+    Each row brings the times up to its successor, so the series is read once. The window runs over
+    hours or days, whose number the calendar bounds.
+    """
+    one = F.expr(f"INTERVAL 1 {step}")
+    following = F.lead(time).over(Window.orderBy(time))
+    last = F.coalesce(following - one, F.col(time)).cast(series.schema[time].dataType)
+    filled = series.withColumn("_last", last).withColumn("_time", F.explode(F.sequence(F.col(time), F.col("_last"), one)))
+    own = F.col("_time") == F.col(time)
+    return filled.select(F.col("_time").alias(time), *[F.when(own, F.col(c)).alias(c) for c in series.columns if c != time])
+
+
 def daily_demand(demand: DataFrame) -> DataFrame:
     """Trips per date from the first to the last demand date; empty dates are 0."""
-    daily = demand.groupBy(F.to_date("ts_hour").alias("day")).agg(
-        F.sum("trips").cast("bigint").alias("trips"))
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    spine = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    return (spine.join(daily, "day", "left")
-            .select("day", F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips")))
+    daily = demand.groupBy(F.to_date("ts_hour").alias("day")).agg(F.sum("trips").alias("trips"))
+    return _without_gaps(daily, "day", "DAY").select("day", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"))
 
 
 def daily_trend(daily: DataFrame, radius: int = 3) -> DataFrame:
-    """Centred mean over ``2 * radius + 1`` days, shrinking at both ends of the series.
-
-    Each day is sent to the days within ``radius`` of it and averaged there, a
-    keyed aggregation; targets outside the series are dropped by the join.
-    """
-    offsets = F.sequence(F.lit(-radius), F.lit(radius))
-    spread = (daily.select(F.col("trips"), F.explode(offsets).alias("off"), F.col("day"))
-              .select(F.date_add(F.col("day"), F.col("off")).alias("day"), "trips"))
-    trend = spread.groupBy("day").agg(F.avg("trips").alias("trend"))
-    return daily.join(trend, "day", "inner").select("day", "trips", "trend")
+    """Centred mean over ``2 * radius + 1`` days of a series without gaps, shrinking at both ends."""
+    near = Window.orderBy("day").rowsBetween(-radius, radius)
+    return daily.select("day", "trips", F.avg("trips").over(near).alias("trend"))
 
 
 def weekly_rhythm(spark: SparkSession, demand: DataFrame) -> DataFrame:
@@ -159,19 +161,15 @@ def busiest_temperature(by_band: DataFrame) -> DataFrame:
             .select("b.band", "b.avg_trips"))
 
 
-def hourly_demand_filled(demand: DataFrame, staged_weather: DataFrame,
-                         max_hours: int = 10_000_000) -> DataFrame:
+def hourly_demand_filled(demand: DataFrame, staged_weather: DataFrame, months=DEFAULT_MONTHS) -> DataFrame:
     """Every wall-clock hour from the first to the last demand hour, 0 trips where none.
 
-    ``sequence`` over zone-less timestamps steps by wall-clock hours, so a
-    skipped clock-change hour is still listed. Weather comes from the staged
-    table whatever the trips.
+    Skipped clock-change hours are listed too. Weather comes from the staged table whatever
+    the trips; it has at most one row per hour of ``months``.
     """
-    span = demand.agg(F.min("ts_hour").alias("lo"), F.max("ts_hour").alias("hi"))
-    spine = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts_hour"))
     w = bounded_broadcast(staged_weather.select(F.col("weather_ts").alias("ts_hour"),
-                                                "weather_category", "temperature_c"), max_hours)
-    return (spine.join(demand.select("ts_hour", "trips"), "ts_hour", "left")
+                                                "weather_category", "temperature_c"), hours_in_span(months))
+    return (_without_gaps(demand.select("ts_hour", "trips"), "ts_hour", "HOUR")
             .join(w, "ts_hour", "left")
             .select("ts_hour", F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
                     "weather_category", "temperature_c"))

@@ -118,6 +118,28 @@ def select_model(scores: DataFrame) -> DataFrame:
             .withColumn("selected", F.col("_r") == 1).drop("_r"))
 
 
+def label_agreement(one: DataFrame, two: DataFrame) -> DataFrame:
+    """How two labellings (zone_id, cluster) of the zones in both go together.
+
+    One row per pair of labels that occurs: ``cluster_a``, ``cluster_b``, ``zones`` and the adjusted Rand index
+    of the whole comparison. The index is 1 for equal partitions, whatever their labels, and about 0 for unrelated ones.
+    """
+    both = (one.select("zone_id", F.col("cluster").cast("int").alias("cluster_a"))
+            .join(two.select("zone_id", F.col("cluster").cast("int").alias("cluster_b")), "zone_id"))
+    pairs = both.groupBy("cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("zones"))
+
+    def chosen_twos(*keys: str):
+        """Pairs of zones that share their group, over the groups of ``keys``."""
+        n = F.col("n").cast("double")
+        return pairs.groupBy(*keys).agg(F.sum("zones").alias("n")).agg(F.coalesce(F.sum(n * (n - 1) / 2), F.lit(0.0))).scalar()
+
+    together, in_a, in_b, everywhere = (chosen_twos("cluster_a", "cluster_b"), chosen_twos("cluster_a"),
+                                        chosen_twos("cluster_b"), chosen_twos())
+    by_chance = F.try_divide(in_a * in_b, everywhere)
+    index = F.try_divide(together - by_chance, (in_a + in_b) / 2 - by_chance)
+    return pairs.withColumn("adjusted_rand", F.coalesce(index, F.lit(1.0)))
+
+
 # -- profiles and names ------------------------------------------------------
 
 def cluster_profiles(features: DataFrame, labels: DataFrame, cols=CLUSTER_FEATURES,

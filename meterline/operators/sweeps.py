@@ -173,10 +173,11 @@ def _labelled(points: DataFrame, models: dict[str, Means | Mixture]) -> DataFram
     return points.mapInPandas(task, LABEL_SCHEMA).checkpoint()
 
 
-def _spread(points: DataFrame) -> tuple[DataFrame, int]:
-    """The points in memory, in no more parts than there are cores, and their number."""
-    held = points.select("zone_id", "features").coalesce(points.sparkSession.sparkContext.defaultParallelism).cache()
-    return held, held.count()
+def _spread(points: DataFrame, task_points: int = 2000) -> tuple[DataFrame, int]:
+    """The points in memory, in no more parts than their number or the cores call for, and their number."""
+    n = points.count()
+    parts = min(points.sparkSession.sparkContext.defaultParallelism, -(-n // task_points))
+    return points.select("zone_id", "features").coalesce(max(parts, 1)).cache(), n
 
 
 def _fit_means(points: DataFrame, sample: np.ndarray, ks: list[int], n_init: int, seed: int, max_steps: int) -> dict[int, Means]:

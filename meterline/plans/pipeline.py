@@ -20,12 +20,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.config import CLUSTER_FEATURES, DEFAULT_MONTHS
+from meterline.functions.timefuncs import month_label
 from meterline.operators import cleaning, marts, quality, scores, segments, sweeps
 from meterline.plans.releases import SUMS
 from meterline.sources import trips as trip_src
@@ -192,6 +195,22 @@ def segment_zones(spark: SparkSession, features: DataFrame, cols=CLUSTER_FEATURE
     return Segmentation(clusters=clusters, profiles=profiles, scores=scored, winner=winner)
 
 
+def segment_stability(spark: SparkSession, zone_hourly: DataFrame, spans: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Segment the zones anew for each span of months and compare every two spans' labels.
+
+    ``spans`` maps a name to its months. The snow ratio is left out, as a span without snow has none.
+    Returns the label pairs and adjusted Rand index of ``segments.label_agreement`` with ``span_a`` and ``span_b``.
+    """
+    cols = tuple(c for c in CLUSTER_FEATURES if c != "snow_demand_ratio")
+    labels = {}
+    for name, months in spans.items():
+        inside = zone_hourly.filter(month_label(F.col("ts_hour")).isin(*months))
+        labels[name] = segment_zones(spark, marts.zone_features(inside), cols).clusters.checkpoint()
+    pairs = [segments.label_agreement(labels[a], labels[b]).select(F.lit(a).alias("span_a"), F.lit(b).alias("span_b"), "*")
+             for a, b in combinations(spans, 2)]
+    return reduce(DataFrame.unionByName, pairs)
+
+
 def write_segments(seg: Segmentation, out_dir: str) -> DataFrame:
     """Persists zone assignments, cluster profiles and the candidate scores; returns assignments."""
     spark = seg.clusters.sparkSession

@@ -10,6 +10,7 @@ and headline reports, which read stored segments rather than refitting.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterline.config import DEFAULT_MONTHS
 from meterline.functions.timefuncs import months_until
-from meterline.operators import approx, cleaning, demand, marts, quality, segments, sweeps, zonemap
+from meterline.operators import approx, cleaning, demand, forecast, marts, quality, segments, sweeps, zonemap
 from meterline.plans import incremental, pipeline, releases
 from meterline.plans.tables import TripTables
 from meterline.session import ensure_checkpoint_dir, new_work_dir
@@ -211,6 +212,15 @@ def borough_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.borough_demand_by_hour(t.zone_hourly, t.zones)
 
 
+def forecast_zone_demand(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTHS[-1]) -> DataFrame:
+    """Forecast of each zone's hourly trips in ``month`` from all trips before it."""
+    t = _tables(spark, data_dir)
+    counts = forecast.zone_hour_counts(t.staged_trips).checkpoint()
+    first, start = (dt.datetime.strptime(m, "%Y-%m") for m in (DEFAULT_MONTHS[0], month))
+    end = (start + dt.timedelta(days=32)).replace(day=1)
+    return forecast.forecast_zone_demand(counts, t.staged_weather.checkpoint(), first, start, end)
+
+
 # -- segments -----------------------------------------------------------------
 
 def segments_dir(spark: SparkSession, data_dir: str) -> str:
@@ -244,6 +254,14 @@ def segment_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/zone_clusters")
 
 
+def segment_stability(spark: SparkSession, data_dir: str,
+                      spans: tuple[str, ...] = ("2025-01..2025-03", "2025-04..2025-06")) -> DataFrame:
+    """How far the segments of different spans of months agree; a span is named 'first..last'."""
+    hours = _tables(spark, data_dir).zone_hourly.checkpoint()
+    months = {span: months_until(last=span.split("..")[1], first=span.split("..")[0]) for span in spans}
+    return pipeline.segment_stability(spark, hours, months)
+
+
 def stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.stored_segments(spark, segments_dir(spark, data_dir))
 

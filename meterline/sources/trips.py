@@ -1,7 +1,6 @@
 """Landing and scanning of raw monthly trip files.
 
-Bronze keeps one folder per delivered month, ``<root>/month=YYYY-MM``, each
-written by its own Spark job. A month counts as landed only when its
+Bronze keeps one folder per delivered month, ``<root>/month=YYYY-MM``. A month counts as landed only when its
 ``_SUCCESS`` marker exists, so a copy left half-written by a stopped run is
 rewritten on the next run.
 """
@@ -10,12 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.config import DEFAULT_MONTHS
-from meterline.sources.fs import is_committed, list_subdirs
+from meterline.sources.fs import create_marker, is_committed, list_subdirs
+from meterline.sources.layers import write_layer
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("month", T.StringType(), False),
@@ -33,22 +33,27 @@ def land_months(spark: SparkSession, raw: DataFrame, dst: str,
                 overwrite: bool = False) -> DataFrame:
     """Copy each requested file month of ``raw`` into its own bronze folder.
 
-    A month whose committed copy exists is skipped unless ``overwrite``; any
-    other month is written whole (an empty month gives an empty copy). Returns
-    one row per distinct requested month: month, rows of its landed copy, and
-    'landed' or 'skipped'.
+    A month whose committed copy exists is skipped unless ``overwrite``; all
+    others are written in one pass over ``raw`` (an empty month gives an empty copy) and
+    then committed one by one. Returns one row per distinct requested month: month, rows of its
+    landed copy, and 'landed' or 'skipped'.
     """
-    report = []
-    for month in sorted(set(months)):
-        target = month_folder(dst, month)
-        if is_committed(spark, target) and not overwrite:
-            action = "skipped"
-        else:
-            (raw.filter(F.col("file_month") == F.lit(month))
-                .write.mode("overwrite").option("compression", "zstd").parquet(target))
-            action = "landed"
-        rows = spark.read.parquet(target).count()
-        report.append((month, int(rows), action))
+    asked = sorted(set(months))
+    pending = [m for m in asked if overwrite or not is_committed(spark, month_folder(dst, m))]
+    rows: dict[str, int] = {}
+    if pending:
+        landed = Observation("landed months")
+        counts = [F.count_if(F.col("month") == m).alias(m) for m in pending]
+        write_layer(raw.filter(F.col("file_month").isin(pending)).withColumn("month", F.col("file_month")).observe(landed, *counts),
+                    dst, partition_by=("month",), dynamic=True)
+        rows = {m: int(landed.get[m]) for m in pending}
+        for month, n in rows.items():
+            if n:
+                create_marker(spark, f"{month_folder(dst, month)}/_SUCCESS")
+            else:
+                write_layer(spark.createDataFrame([], raw.schema), month_folder(dst, month))
+    report = [(m, rows[m], "landed") if m in rows else (m, spark.read.parquet(month_folder(dst, m)).count(), "skipped")
+              for m in asked]
     return spark.createDataFrame(report, LANDING_SCHEMA)
 
 
