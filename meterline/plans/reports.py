@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterline.config import DEFAULT_MONTHS
 from meterline.functions.timefuncs import months_until
-from meterline.operators import approx, cleaning, demand, forecast, marts, quality, segments, sweeps, zonemap
+from meterline.operators import anomalies, approx, cleaning, demand, fleet, forecast, marts, quality, segments, sweeps, zonemap
 from meterline.plans import incremental, pipeline, releases
 from meterline.plans.tables import TripTables
 from meterline.session import ensure_checkpoint_dir, new_work_dir
@@ -90,6 +90,10 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_trips(_tables(spark, data_dir).raw_trips)
 
 
+def monthly_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.monthly_file_changes(_tables(spark, data_dir).raw_trips)
+
+
 # -- staging and marts --------------------------------------------------------
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +216,19 @@ def borough_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.borough_demand_by_hour(t.zone_hourly, t.zones)
 
 
+def unusual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = forecast.zone_hour_counts(_tables(spark, data_dir).staged_trips).checkpoint()
+    return anomalies.unusual_demand(counts, DEFAULT_MONTHS)
+
+
+def taxis_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.taxis_in_use(_tables(spark, data_dir).silver_trips)
+
+
+def shared_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.shared_rides(_tables(spark, data_dir).silver_trips)
+
+
 def forecast_zone_demand(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTHS[-1]) -> DataFrame:
     """Forecast of each zone's hourly trips in ``month`` from all trips before it."""
     t = _tables(spark, data_dir)
