@@ -305,15 +305,25 @@ def gmm_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.gmm_sweep(_points(spark, data_dir))
 
 
-def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tables_with_hours(spark: SparkSession, data_dir: str) -> TripTables:
+    """Tables whose zone-hours are stored once, for reports that read several marts."""
     t = _tables(spark, data_dir)
+    t.zone_hourly = t.zone_hourly.checkpoint()
+    return t
+
+
+def _headline_kpis(spark: SparkSession, data_dir: str, t: TripTables) -> DataFrame:
     profiles = pipeline.stored_profiles(spark, ensure_segments(spark, data_dir))
     return demand.headline_kpis(t.zone_features, t.hourly_demand, profiles)
 
 
+def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _headline_kpis(spark, data_dir, _tables_with_hours(spark, data_dir))
+
+
 def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
-    return demand.metric_labels(headline_kpis(spark, data_dir), demand.weather_uplift(t.hourly_demand))
+    t = _tables_with_hours(spark, data_dir)
+    return demand.metric_labels(_headline_kpis(spark, data_dir, t), demand.weather_uplift(t.hourly_demand))
 
 
 # -- map and corridors ----------------------------------------------------------
