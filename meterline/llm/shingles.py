@@ -208,7 +208,7 @@ def common_shingles(rows: DataFrame, one_in: int = 4, least: int = 10, most: int
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).mapInPandas(sets, "low long, shingles array<long>")
     counts = (sample.dropDuplicates(["low"]).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
               .where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(most))
-    return np.sort(counts.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(counts.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
 def similar_documents(docs: DataFrame, block_sets: int = 1500) -> DataFrame:
