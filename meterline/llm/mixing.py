@@ -69,8 +69,9 @@ def mixing_plan(blocks: Mapping, weights: Mapping) -> Iterator[tuple]:
 def mix_sources(docs: DataFrame, weights: Mapping | None = None, block_chars: int = 100_000) -> DataFrame:
     """Give every row of ``docs`` its block and slot in a mixture of its sources.
 
-    ``weights`` maps each source to its target share of characters; sources that it leaves out, and all
-    sources by default, weigh as the square root of their size. Within a source, rows come in hash
+    ``weights`` maps each source to its target share of characters. Sources that it leaves out, and all
+    sources by default, divide what is left of 1 by the square root of their size; if nothing is left, they come
+    after all others. Within a source, rows come in hash
     order. Returns ``doc_id``, ``source``, ``n_chars`` (counted in the text), ``weight``, ``block``,
     ``slot`` and ``row_key``, which tells repeated rows' texts apart. No row is left out or repeated: once
     a source has run out, the rest keep their shares. A null source is a source; a null text is empty.
@@ -84,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, block_chars: in
     targets = {r["source"]: (weights or {}).get(r["source"], None) for r in totals}
     given = sum(w for w in targets.values() if w) or 0.0
     roots = {r["source"]: max(r["chars"], 1) ** 0.5 for r in totals if targets[r["source"]] is None}
-    free = max(1 - given, 0.0) or 1.0
+    free = 1 - given if given < 1 - 1e-9 else 0.0
     targets |= {s: free * root / sum(roots.values()) for s, root in roots.items()}
     blocks = {r["source"]: r["last"] + 1 for r in totals}
 
