@@ -20,7 +20,7 @@ def test_trip_weather_join_broadcasts_the_hour_keyed_side(spark):
 def test_zone_hours_aggregate_before_the_weather_join(spark):
     plan = _plan(TripTables(spark, DATA).zone_hourly)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "partial_count" in plan and "partial_avg" in plan
+    assert "partial_count" in plan and "partial_sum" in plan
 
 
 def test_zone_features_is_one_aggregation_over_zone_hours(spark):
