@@ -118,18 +118,27 @@ class IsolationForest:
     def depth(self) -> int:
         return int(np.log2(self.feature.shape[1] + 1)) - 1
 
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """The node of each tree at which a row ends."""
+        tree, node = np.arange(len(self.feature)), np.zeros((len(x), len(self.feature)), dtype=np.int64)
+        for _ in range(self.depth):
+            feature = self.feature[tree, node]
+            right = np.take_along_axis(x, np.maximum(feature, 0), axis=1) >= self.split[tree, node]
+            node = np.where(feature < 0, node, 2 * node + 1 + right)
+        return node
+
+    def weighed(self, ends: np.ndarray) -> IsolationForest:
+        """The same trees, with paths by how many rows of a whole table end at each node (tree, node)."""
+        total = max(int(ends[:1].sum()), 1)
+        level = np.floor(np.log2(np.arange(ends.shape[1]) + 1))
+        return IsolationForest(self.feature, self.split, level + _usual_path(np.round(ends * self.rows / total)), self.rows)
+
     def scores(self, x: np.ndarray) -> np.ndarray:
         """Between 0 and 1; near 1 for rows that few splits isolate."""
         tree = np.arange(len(self.feature))
         total = np.zeros(len(x))
         for at in range(0, len(x), 4096):
-            part = x[at:at + 4096]
-            node = np.zeros((len(part), len(tree)), dtype=np.int64)
-            for _ in range(self.depth):
-                feature = self.feature[tree, node]
-                right = np.take_along_axis(part, np.maximum(feature, 0), axis=1) >= self.split[tree, node]
-                node = np.where(feature < 0, node, 2 * node + 1 + right)
-            total[at:at + 4096] = self.path[tree, node].mean(axis=1)
+            total[at:at + 4096] = self.path[tree, self.leaves(x[at:at + 4096])].mean(axis=1)
         return 2 ** (-total / max(float(_usual_path(np.array(self.rows))), 1e-9))
 
 
@@ -160,15 +169,16 @@ def fit_forest(x: np.ndarray, trees: int = 200, rows: int = 256, seed: int = 7)
     return forest
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, cost: float = 5.0) -> float:
+def calibrate(scores: np.ndarray, good: np.ndarray, cost: float = 5.0, rows: np.ndarray | None = None) -> float:
     """The highest score still kept: losing a share of good rows weighs ``cost`` times missing that share of bad ones.
 
-    Without rows of both kinds every document is kept.
+    ``rows`` says how many documents each score stands for. Without rows of both kinds every document is kept.
     """
+    rows = np.ones(len(scores)) if rows is None else rows
     if good.all() or not good.any():
         return 1.0
     order = np.argsort(scores, kind="stable")
-    kept_good, kept_bad = np.cumsum(good[order]) / good.sum(), np.cumsum(~good[order]) / (~good).sum()
+    kept_good, kept_bad = (np.cumsum((rows * kind)[order]) / (rows * kind).sum() for kind in (good, ~good))
     value = cost * kept_good - kept_bad
     last_of_equal = np.append(scores[order][1:] > scores[order][:-1], True)
     best = int(np.argmax(np.where(last_of_equal, value, -np.inf)))
@@ -182,36 +192,51 @@ def with_base_rule(counts: DataFrame) -> DataFrame:
                              | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 51_200) -> DataFrame:
     """Counts, ``base_failed``, ``anomaly`` (0 to 1) and ``kept`` for every row of ``docs``.
 
-    The forest grows on at most ``max_rows`` documents that pass the fixed rules, and its threshold comes from
-    at most as many labelled ones (``labels``: doc_id, quality 0 or 1). Both are taken in hash order of
-    the id. All documents are counted and scored, whole. A null text counts as empty. Without documents, the
-    result is empty; without labels of both kinds, only the fixed rules drop documents.
+    Each tree splits at values drawn from a few documents, as isolation needs, out of ``max_rows`` in hash order
+    of the id. How many documents end at each node is counted over all that pass the fixed rules, and
+    the threshold comes from all labelled ones (``labels``: doc_id, quality 0 or 1), by scores of five decimals.
+    A null text counts as empty. Without documents, the result is empty; without labels of both kinds, only
+    the fixed rules drop documents.
     """
     counts = stored(with_base_rule(count_rules(docs)), "rule-counts")
     passing = counts.where(~F.col("base_failed")).withColumn("_h", F.xxhash64("doc_id"))
-
-    def sample(rows: DataFrame) -> pd.DataFrame:
-        # A hash range a little wider than needed, so that few rows beyond the sample reach the driver.
-        share = min(1.0, 1.2 * max_rows / max(rows.count(), 1))
-        return (rows.where(F.pmod("_h", F.lit(1_000_003)) < share * 1_000_003)
-                .orderBy("_h", *COUNTS).limit(max_rows).toPandas())
-
-    forest = fit_forest(rule_features(sample(passing)))
-    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), "quality").distinct()
-    labelled = sample(passing.join(known, F.col("doc_id") == F.col("_id")).drop("_id"))
-    limit = calibrate(forest.scores(rule_features(labelled)), labelled["quality"].to_numpy() == 1)
-    shared = docs.sparkSession.sparkContext.broadcast(forest)
+    # A hash range a little wider than needed, so that few rows beyond the draw reach the driver.
+    share = min(1.0, 1.2 * max_rows / max(passing.count(), 1))
+    drawn = passing.where(F.pmod("_h", F.lit(1_000_003)) < share * 1_000_003).orderBy("_h", *COUNTS).limit(max_rows)
+    forest = fit_forest(rule_features(drawn.select(*COUNTS).toArrow().to_pandas()))
+    grown = docs.sparkSession.sparkContext.broadcast(forest)
+
+    def count_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trees, nodes = grown.value.feature.shape
+        ends = np.zeros(trees * nodes, dtype=np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                leaves = grown.value.leaves(rule_features(batch[at:at + 4096])) + np.arange(trees) * nodes
+                ends += np.bincount(leaves.ravel(), minlength=len(ends))
+        node = np.flatnonzero(ends)
+        yield pd.DataFrame({"node": node, "n": ends[node]})
+
+    # At most as many rows as the trees have nodes.
+    found = (passing.select(*COUNTS).mapInPandas(count_ends, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+             .toArrow().to_pandas())
+    ends = np.zeros(forest.feature.shape, dtype=np.int64)
+    ends.ravel()[found["node"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(forest.weighed(ends))
 
     @F.pandas_udf("double")
     def anomaly(rows: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         for batch in rows:
-            yield pd.Series(shared.value.scores(rule_features(batch)), dtype="float64")
+            yield pd.Series(shared.value.scores(rule_features(batch)).round(5), dtype="float64")
 
-    return (counts.withColumn("anomaly", anomaly(F.struct(*COUNTS)))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit)))
+    judged = stored(counts.withColumn("anomaly", anomaly(F.struct(*COUNTS))), "rule-scores")
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), "quality").distinct()
+    labelled = (judged.where(~F.col("base_failed")).join(known, F.col("doc_id") == F.col("_id"))
+                .groupBy("anomaly", "quality").agg(F.count("*").alias("n")).toArrow().to_pandas())
+    limit = calibrate(labelled["anomaly"].to_numpy(float), labelled["quality"].to_numpy() == 1, rows=labelled["n"].to_numpy(float))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,17 @@ def test_junk_is_dropped_and_prose_kept(spark):
     # Without labels only the fixed rules decide; without documents there is nothing to judge.
     assert all(r["kept"] != r["base_failed"] for r in rules.judge_documents(docs, labels.limit(0)).collect())
     assert rules.judge_documents(docs.limit(0), labels).count() == 0
+
+
+def test_paths_and_threshold_count_all_rows():
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 1, (5000, 2))
+    forest = rules.fit_forest(x[:300], trees=20)
+    ends = np.array([np.bincount(tree, minlength=forest.feature.shape[1]) for tree in forest.leaves(x).T])
+    assert (ends.sum(axis=1) == 5000).all()
+    # A second crowd where the drawn rows had few makes that place usual.
+    crowd = np.full((20_000, 2), 3.0)
+    more = ends + np.array([np.bincount(tree, minlength=ends.shape[1]) for tree in forest.leaves(crowd).T])
+    assert forest.weighed(more).scores(crowd[:1])[0] < forest.weighed(ends).scores(crowd[:1])[0]
+    scores, good, rows = np.array([0.3, 0.5, 0.8]), np.array([True, True, False]), np.array([5, 1, 9])
+    assert rules.calibrate(scores, good, rows=rows) == rules.calibrate(np.repeat(scores, rows), np.repeat(good, rows))
