@@ -2,6 +2,7 @@
 
 import os
 
+from meterline.session import apply_session_settings
 from meterline.config import DEFAULT_MONTHS
 from meterline.plans import pipeline
 from meterline.plans.tables import TripTables
@@ -33,3 +34,8 @@ def test_refresh_restarts_after_a_stop(spark, work_dir):
     clusters = spark.read.parquet(f"{lay.segments}/zone_clusters")
     assert clusters.count() == clean_run["zone_clusters"]
     assert spark.read.parquet(f"{lay.segments}/model_scores").filter("selected").count() == 1
+
+
+def test_months_are_written_without_sorting(spark):
+    apply_session_settings(spark)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(DEFAULT_MONTHS)
