@@ -22,10 +22,17 @@ from meterline.config import DEFAULT_MONTHS
 from meterline.operators import cleaning, marts
 
 
-def trip_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw trip records arriving as Parquet files under ``source_dir`` (any sub-folders)."""
+def trip_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Raw trip records arriving as Parquet files under ``source_dir`` (any sub-folders).
+
+    A micro-batch takes files up to a size, or up to a number if one is given. Each batch has a fixed
+    cost, so many small files should share one.
+    """
+    limit = (("maxBytesPerTrigger", max_bytes_per_trigger) if max_files_per_trigger is None
+             else ("maxFilesPerTrigger", max_files_per_trigger))
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option(*limit)
             .option("recursiveFileLookup", "true")
             .parquet(source_dir))
 

@@ -67,3 +67,12 @@ def test_streaming_hourly_demand_and_flows_equal_batch(spark, work_dir):
     flows = jobs.latest_by_key(spark, log2, ["origin_zone_id", "destination_zone_id"], jobs.OD_STREAM_VALUES)
     assert flows.count() == marts.od_pairs(staged).count()
     assert flows.agg({"trips": "sum"}).first()[0] == staged.count()
+
+
+def test_small_files_share_a_micro_batch(spark, work_dir):
+    spark.range(60).repartition(6).write.parquet(f"{work_dir}/files")
+    stream = jobs.trip_stream(spark, f"{work_dir}/files", spark.read.parquet(f"{work_dir}/files").schema)
+    sizes = []
+    jobs.run_to_completion(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+                           .option("checkpointLocation", f"{work_dir}/ckpt").trigger(availableNow=True).start())
+    assert sizes == [60]
