@@ -7,6 +7,7 @@ network with one hidden layer turns that into a probability, calibrated by a tem
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -157,12 +158,11 @@ def fit_quality(texts: list[str | None], labels: list[int], dim: int = 64, hidde
     return model
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
-                    max_chars: int) -> tuple[list[str], list[int]]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int) -> DataFrame:
     """At most ``max_rows`` labelled texts of each class, without those of more than ``max_chars`` characters.
 
-    Rows are taken in hash order of their id, so the sample is the same in every run. The ids are chosen
-    first, and only the chosen rows' texts are read.
+    Rows are taken in hash order of their id (``_h``), so the sample is the same in every run. The ids are
+    chosen first, and only the chosen rows' texts are read.
     """
     known = (labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"))
              .join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_semi").withColumn("_h", F.xxhash64("_id")))
@@ -173,11 +173,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         share = F.when(F.col("_label") == value, min(1.0, 1.2 * max_rows / n)).otherwise(share)
     near = known.where(F.pmod("_h", F.lit(1_000_003)) < share * 1_000_003)
     chosen = [r for value in sizes for r in near.where(F.col("_label") == value).orderBy("_h", "_id").limit(max_rows).collect()]
-    if not chosen:
-        return [], []
     ids = docs.sparkSession.createDataFrame(chosen, near.schema)
-    picked = (docs.select("doc_id", "text").where(F.length("text") <= max_chars)
-              .join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("_h", "_label", "text").collect())
+    return (docs.select("doc_id", "text").where(F.length("text") <= max_chars)
+            .join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("_h", "_label", "text"))
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
+                    max_chars: int) -> tuple[list[str], list[int]]:
+    """The texts and labels of ``labelled_texts``, in hash order of their id."""
+    picked = labelled_texts(docs, labels, label, max_rows, max_chars).collect()
     picked.sort(key=lambda r: (r["_h"], r["text"]))
     return [r["text"] for r in picked], [int(r["_label"]) for r in picked]
 
@@ -209,9 +213,18 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> D
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000,
                   max_chars: int = 20_000) -> QualityModel:
-    """Fit on labelled rows outside the held-out fold (CRC-32 of the id, modulo 3, is 1)."""
+    """Fit on labelled rows outside the held-out fold (CRC-32 of the id, modulo 3, is 1).
+
+    A task fits the model, so neither the texts nor the word vectors in the making take the driver's memory.
+    """
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted(row for b in batches for row in zip(b["_h"].tolist(), b["text"], b["_label"].tolist()))
+        yield pd.DataFrame({"model": [pickle.dumps(fit_quality([r[1] for r in rows], [int(r[2]) for r in rows]))]})
+
     learnable = docs.where(fold(F.col("doc_id"), 3) != 1)
-    return fit_quality(*training_sample(learnable, labels, "quality", max_rows, max_chars))
+    sample = labelled_texts(learnable, labels, "quality", max_rows, max_chars)
+    fitted = sample.repartition(1).mapInPandas(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_quality([], [])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
